@@ -233,3 +233,115 @@ def last_session_profile(spark: SparkSession, base: str) -> DataFrame:
         F.first("person_pct"))
     shares = shares.select("userid", *[F.col(str(t)).alias(f"last_session_type_{t}_share") for t in range(1, 10)])
     return spine.join(gaps, "userid", "left").join(shares, "userid", "left")
+
+
+# --- pose dataset preparation and evaluation ---------------------------------------------
+def _ann(spark, base):
+    return read_table(spark, base, "person_annotations")
+
+
+def _img(spark, base):
+    return read_table(spark, base, "pose_images")
+
+
+def validation_holdout(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import selection
+    return selection.validation_holdout(_img(spark, base))
+
+
+def person_geometry(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import geometry
+    return geometry.person_geometry(_ann(spark, base))
+
+
+def select_main_persons(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import selection
+    return selection.select_main_persons(_ann(spark, base))
+
+
+def pose_sample_index(spark: SparkSession, base: str) -> DataFrame:
+    """Sample index, stored partitioned by split and read back."""
+    from ..keypoints import selection
+    path = scratch_path(spark, "pose_samples")
+    selection.write_samples(selection.sample_index(_ann(spark, base), _img(spark, base)), path)
+    return spark.read.parquet(path).select("ann_id", "image_id", "others", "split", "key")
+
+
+def remap_skeleton(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import geometry
+    return geometry.remap_skeleton(_ann(spark, base))
+
+
+def merge_masks(spark: SparkSession, base: str) -> DataFrame:
+    """Usable-area masks; images with two crowd regions are written to a rejects table."""
+    from ..keypoints import masks
+    good, rejects = masks.merge_masks(read_table(spark, base, "mask_cells"))
+    rejects.write.mode("overwrite").parquet(scratch_path(spark, "mask_rejects"))
+    return good
+
+
+def augmentation_plan(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import selection
+    samples = selection.sample_index(_ann(spark, base), _img(spark, base))
+    return selection.augmentation_plan(samples, epoch=0, seed=42)
+
+
+def transform_keypoints(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import geometry
+    return geometry.transform_keypoints(_ann(spark, base))
+
+
+def joint_heatmaps(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import targets
+    return targets.joint_heatmaps(_ann(spark, base), _img(spark, base))
+
+
+def limb_fields(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import targets
+    return targets.limb_fields(_ann(spark, base), _img(spark, base))
+
+
+def training_targets(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import masks, targets
+    ann, img = _ann(spark, base), _img(spark, base)
+    good, _ = masks.merge_masks(read_table(spark, base, "mask_cells"))
+    return targets.training_targets(targets.joint_heatmaps(ann, img), targets.limb_fields(ann, img), good)
+
+
+def scale_pyramid(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import geometry
+    return geometry.scale_pyramid(_img(spark, base))
+
+
+def smooth_maps(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import maps
+    return maps.smooth_maps(read_table(spark, base, "score_maps"), _img(spark, base))
+
+
+def find_peaks(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import maps
+    return maps.find_peaks(read_table(spark, base, "score_maps"), _img(spark, base))
+
+
+def find_strict_peaks(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import maps
+    return maps.find_strict_peaks(read_table(spark, base, "score_maps"), _img(spark, base))
+
+
+def keypoint_similarity(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import evaluation
+    return evaluation.keypoint_similarity(read_table(spark, base, "keypoint_detections"), _ann(spark, base))
+
+
+def keypoint_ap(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import evaluation
+    return evaluation.keypoint_ap(read_table(spark, base, "keypoint_detections"), _ann(spark, base))
+
+
+def epoch_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Two epochs of seeded batches of 10 training images."""
+    from pyspark.sql import functions as F
+
+    from ..keypoints import selection
+    train = _img(spark, base).filter(F.col("source") == "train").select("image_id")
+    return selection.epoch_batches(train, batch_size=10, epochs=2, seed=42)
