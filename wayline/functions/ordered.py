@@ -6,8 +6,10 @@ last non-NULL value of some expression, or a running count. A plain window parti
 the user would sort each user's whole history inside one task, which is a straggler (or
 a spill storm) when one user holds a large share of the log.
 
-``prefix_scan`` therefore splits each user's history into time chunks of ``chunk``
-seconds. Chunks preserve the order because they depend on time alone. The state is
+``prefix_scan`` therefore splits the history of each hot user (one holding more than
+``1 / HOT_SHARE`` of all events) into time chunks of ``chunk`` seconds; every other user
+is one chunk. Chunks preserve the order because they depend on time alone. The hot-user
+list is bounded by construction (at most ``HOT_SHARE`` users) and is broadcast. The state is
 computed inside each (user, chunk) window, and the state carried in from earlier chunks
 comes from a small per-(user, chunk) summary table whose own window only holds one row per
 chunk. The summary is joined back on (user, chunk), which is the partitioning the chunk
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 3600
+HOT_SHARE = 1000
 
 
 @dataclass(frozen=True)
@@ -67,11 +70,28 @@ class CountBefore:
     total: bool = False
 
 
-def prefix_scan(df: DataFrame, steps, spec: EventSpec = ACTIONS, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: int = HOT_SHARE) -> DataFrame:
+    """Keys holding more than 1/``share`` of all rows: at most ``share`` rows, so broadcastable."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).filter(F.col("_n") * share > F.col("_total")).select(
+        key, F.lit(True).alias("_hot"))
+
+
+def with_chunks(df: DataFrame, spec: EventSpec, chunk: int, share: int = HOT_SHARE) -> DataFrame:
+    """Add ``_chunk``: the time chunk for hot keys, a single chunk (-1) for all others."""
+    hot = F.broadcast(hot_keys(df, spec.key, share))
+    out = df.join(hot, spec.key, "left")
+    return out.withColumn("_chunk", F.when(F.col("_hot"), F.floor(F.col(spec.time) / F.lit(chunk))).otherwise(
+        F.lit(-1).cast("long"))).drop("_hot")
+
+
+def prefix_scan(df: DataFrame, steps, spec: EventSpec = ACTIONS, chunk: int = DEFAULT_CHUNK,
+                share: int = HOT_SHARE) -> DataFrame:
     """Add one column per step with the state over strictly earlier events of the same key."""
     key, time, tie = spec.key, spec.time, spec.tie
     cols = df.columns
-    base = df.withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk)))
+    base = with_chunks(df, spec, chunk, share)
     for i, s in enumerate(steps):
         base = base.withColumn(f"_v{i}", s.expr)
     order = [F.col(time), F.col(tie)]

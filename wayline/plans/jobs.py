@@ -345,3 +345,122 @@ def epoch_batches(spark: SparkSession, base: str) -> DataFrame:
     from ..keypoints import selection
     train = _img(spark, base).filter(F.col("source") == "train").select("image_id")
     return selection.epoch_batches(train, batch_size=10, epochs=2, seed=42)
+
+
+# --- feature matrices ----------------------------------------------------------------------
+def _tables(spark, base):
+    from ..sources.tables import BEHAVIOUR_TABLES, read_tables
+    return read_tables(spark, base, BEHAVIOUR_TABLES)
+
+
+def behaviour_block(spark: SparkSession, base: str) -> DataFrame:
+    from . import blocks
+    return blocks.behaviour_block(_ev(spark, base))
+
+
+def sequence_block(spark: SparkSession, base: str) -> DataFrame:
+    from . import blocks
+    return blocks.sequence_block(_ev(spark, base))
+
+
+def full_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    from . import matrices
+    return matrices.full_matrix(_tables(spark, base))
+
+
+def feature_cross(spark: SparkSession, base: str) -> DataFrame:
+    from . import cross, matrices
+    return cross.feature_cross(matrices.full_matrix(_tables(spark, base)))
+
+
+def basic_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    from . import matrices
+    return matrices.basic_matrix(_tables(spark, base))
+
+
+def compact_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    from . import matrices
+    return matrices.compact_matrix(_tables(spark, base))
+
+
+def anchored_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    from . import matrices
+    return matrices.anchored_matrix(_tables(spark, base))
+
+
+def extended_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    from . import matrices
+    return matrices.extended_matrix(_tables(spark, base))
+
+
+# --- models --------------------------------------------------------------------------------
+def premium_purchase_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Premium-purchase probability of every test user (reports written beside it)."""
+    from . import scoring
+    return scoring.run_scoring(spark, base, scratch_path(spark, "scoring")).predictions
+
+
+def cross_validate_rounds(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from ..models import boosting
+    from . import scoring
+    data, names = scoring.prepared_matrix(spark, base)
+    train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
+    table, _ = boosting.cross_validate_rounds(train, names)
+    return table
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    from . import scoring
+    return scoring.run_scoring(spark, base, scratch_path(spark, "scoring")).importance
+
+
+def premium_history_auc(spark: SparkSession, base: str) -> DataFrame:
+    from . import scoring
+    return scoring.premium_share_auc(spark, read_table(spark, base, "user_spine"), _od(spark, base))
+
+
+def _emb(spark, base):
+    from ..models import linear
+    return linear.embedding_rows(read_table(spark, base, "embeddings"))
+
+
+def linear_fit_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    from ..models import linear
+    return linear.fit_linear(_emb(spark, base))
+
+
+def _holdout(rows):
+    from pyspark.sql import functions as F
+    fold = F.pmod(F.xxhash64(F.lit(11), F.col("vec_id")), F.lit(5))
+    return rows.filter(fold != 0), rows.filter(fold == 0)
+
+
+def softmax_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy and cross-entropy of multinomial logistic regression."""
+    from ..models import linear, metrics
+    train, test = _holdout(_emb(spark, base))
+    scored = linear.fit_softmax(train).transform(test)
+    return metrics.accuracy(scored).crossJoin(metrics.cross_entropy(scored))
+
+
+def dense_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy of a 64-32-10 dense network."""
+    from ..models import linear, metrics
+    train, test = _holdout(_emb(spark, base))
+    return metrics.accuracy(linear.fit_dense(train, [64, 32, 10]).transform(test))
+
+
+def batch_predict(spark: SparkSession, base: str) -> DataFrame:
+    """The least-squares embedding model applied to every embedding row in Arrow batches."""
+    from ..models import linear
+    emb = read_table(spark, base, "embeddings")
+    coef = [r["value"] for r in linear.fit_linear(_emb(spark, base)).orderBy("term").collect()]
+
+    def make_model():
+        import numpy as np
+        w, b = np.array(coef[:-1]), coef[-1]
+        return lambda x: x @ w + b
+    ok = emb.filter("embedding IS NOT NULL AND size(embedding) = 64")
+    return linear.batch_predict(ok, make_model, "embedding", dim=64).select("vec_id", "prediction")
