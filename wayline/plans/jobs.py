@@ -464,3 +464,56 @@ def batch_predict(spark: SparkSession, base: str) -> DataFrame:
         return lambda x: x @ w + b
     ok = emb.filter("embedding IS NOT NULL AND size(embedding) = 64")
     return linear.batch_predict(ok, make_model, "embedding", dim=64).select("vec_id", "prediction")
+
+
+# --- map decoding ---------------------------------------------------------------------------
+def _decode_inputs(spark, base):
+    """Validation images, their maps, and joint candidates. On the 8-pixel grid a sigma-3
+    smoothing spreads a joint over a 50-pixel radius, so the decoder takes the unsmoothed
+    strict peaks, numbered per image by (part, y, x)."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ..keypoints import maps
+    img = _img(spark, base)
+    sm = read_table(spark, base, "score_maps")
+    peaks = maps.find_strict_peaks(sm, img)
+    w = Window.partitionBy("image_id").orderBy("part", "y", "x")
+    peaks = peaks.withColumn("peak_id", (F.row_number().over(w) - 1).cast("int"))
+    return img.filter(F.col("source") == "val"), sm, peaks
+
+
+def score_limbs(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import decode
+    img, sm, peaks = _decode_inputs(spark, base)
+    return decode.score_limbs(peaks, sm, img)
+
+
+def match_limbs(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import decode
+    img, sm, peaks = _decode_inputs(spark, base)
+    return decode.match_limbs(decode.score_limbs(peaks, sm, img), peaks)
+
+
+def assemble_people(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import decode
+    img, sm, peaks = _decode_inputs(spark, base)
+    return decode.assemble_people(decode.match_limbs(decode.score_limbs(peaks, sm, img), peaks), peaks)
+
+
+def export_keypoints14(spark: SparkSession, base: str) -> DataFrame:
+    from ..keypoints import decode
+    img, sm, peaks = _decode_inputs(spark, base)
+    people = decode.assemble_people(decode.match_limbs(decode.score_limbs(peaks, sm, img), peaks), peaks)
+    return decode.export_keypoints14(people, peaks, img)
+
+
+def keypoint_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Model maps of the validation images decoded to people, exported in the 17-point
+    format, and scored against the annotations: the AP / AR summary rows."""
+    from ..keypoints import decode, evaluation
+    img, sm, peaks = _decode_inputs(spark, base)
+    people = decode.assemble_people(decode.match_limbs(decode.score_limbs(peaks, sm, img), peaks), peaks)
+    dets = decode.export_keypoints17(people, peaks)
+    truth = _ann(spark, base).join(img.select("image_id"), "image_id", "left_semi")
+    return evaluation.keypoint_ap(dets, truth)
