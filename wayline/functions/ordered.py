@@ -73,9 +73,8 @@ class CountBefore:
 def hot_keys(df: DataFrame, key: str, share: int = HOT_SHARE) -> DataFrame:
     """Keys holding more than 1/``share`` of all rows: at most ``share`` rows, so broadcastable."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("_n") * share > F.col("_total")).select(
-        key, F.lit(True).alias("_hot"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("_n") * share > total).select(key, F.lit(True).alias("_hot"))
 
 
 def with_chunks(df: DataFrame, spec: EventSpec, chunk: int, share: int = HOT_SHARE) -> DataFrame:

@@ -84,7 +84,7 @@ def keypoint_ap(det: DataFrame, ann: DataFrame) -> DataFrame:
     out = []
     for name, lo, hi in AREA_RANGES:
         truths = scorable_truths(ann).filter(F.col("area").between(lo, hi - 1e-9))
-        n_truth = truths.agg(F.count(F.lit(1)).alias("_npos"))
+        n_truth = truths.agg(F.count(F.lit(1))).scalar()
         m = match_detections(det, ann, lo, hi)
         m = m.withColumn("_neg", -F.col("score"))
         m = global_index(m, ["_neg", "image_id", "det_rank"], "_i", groups=["threshold"])
@@ -92,14 +92,15 @@ def keypoint_ap(det: DataFrame, ann: DataFrame) -> DataFrame:
         # needed at those rows alone: a true positive's rank among all counted detections
         # and its rank among the true positives give both, with no running window.
         tp_rows = global_index(m.filter("tp"), ["_neg", "image_id", "det_rank"], "_ti", groups=["threshold"])
-        tp_rows = tp_rows.crossJoin(F.broadcast(n_truth))
+        tp_rows = tp_rows.withColumn("_npos", n_truth)
         prec = (F.col("_ti") + 1) / (F.col("_i") + 1)
         rec = F.try_divide((F.col("_ti") + 1).cast("double"), F.col("_npos").cast("double"))
         pr = tp_rows.select("threshold", prec.alias("p"), rec.alias("r"))
         bucket = pr.select("threshold", "p", "r", F.floor(F.col("r") * 100 + 1e-9).cast("int").alias("k"))
         best = bucket.groupBy("threshold", "k").agg(F.max("p").alias("p"))
-        grid = spark.range(0, 101).select(F.col("id").cast("int").alias("k")).crossJoin(
-            F.broadcast(spark.createDataFrame([(t,) for t in THRESHOLDS], "threshold double")))
+        grid = spark.range(0, 101).select(
+            F.col("id").cast("int").alias("k"),
+            F.explode(F.array(*[F.lit(float(t)) for t in THRESHOLDS])).alias("threshold"))
         suffix = Window.partitionBy("threshold").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
         interp = grid.join(best, ["threshold", "k"], "left").withColumn(
             "ip", F.coalesce(F.max("p").over(suffix), F.lit(0.0)))

@@ -53,3 +53,14 @@ def cross_entropy(scored: DataFrame, label: str = "label", probability: str = "p
     p = F.get(vector_to_array(F.col(probability)), F.col(label).cast("int"))
     ce = -F.log(F.greatest(p, F.lit(1e-15)))
     return scored.agg(F.sum(ce).alias("cross_entropy_sum"), F.avg(ce).alias("cross_entropy_mean"))
+
+
+def accuracy_and_cross_entropy(scored: DataFrame, label: str = "label", prediction: str = "prediction",
+                               probability: str = "probability") -> DataFrame:
+    """Accuracy and summed and mean cross-entropy in one aggregate (one pass, one row)."""
+    from pyspark.ml.functions import vector_to_array
+    p = F.get(vector_to_array(F.col(probability)), F.col(label).cast("int"))
+    ce = -F.log(F.greatest(p, F.lit(1e-15)))
+    hit = (F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")
+    return scored.agg(F.avg(hit).alias("accuracy"), F.sum(ce).alias("cross_entropy_sum"),
+                      F.avg(ce).alias("cross_entropy_mean"))

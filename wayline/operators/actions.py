@@ -29,8 +29,13 @@ def table_anchor(ev: DataFrame, spec: EventSpec = ACTIONS, name: str = "_anchor"
 
 
 def with_anchor(df: DataFrame, anchor: DataFrame) -> DataFrame:
-    """Attach a one-row anchor table to every row (broadcast; its size is one row)."""
-    return df.crossJoin(F.broadcast(anchor))
+    """Attach the columns of a one-row anchor table to every row.
+
+    The anchor becomes one struct-valued scalar subquery: it is computed once and its
+    value is inlined into the projection, so there is no join and nothing to shuffle.
+    """
+    packed = anchor.select(F.struct(*anchor.columns).alias("_anchor_row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in anchor.columns])
 
 
 def type_counts(ev: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:

@@ -442,7 +442,7 @@ def softmax_classifier(spark: SparkSession, base: str) -> DataFrame:
     from ..models import linear, metrics
     train, test = _holdout(_emb(spark, base))
     scored = linear.fit_softmax(train).transform(test)
-    return metrics.accuracy(scored).crossJoin(metrics.cross_entropy(scored))
+    return metrics.accuracy_and_cross_entropy(scored)
 
 
 def dense_classifier(spark: SparkSession, base: str) -> DataFrame:
