@@ -338,6 +338,27 @@ def keypoint_ap(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.keypoint_ap(read_table(spark, base, "keypoint_detections"), _ann(spark, base))
 
 
+def _stored_sample_records(spark, base):
+    """Sample records written partitioned by split under the checkpoint folder and read back."""
+    from ..keypoints import selection, training_set
+    recs = training_set.sample_records(_ann(spark, base), _img(spark, base), read_table(spark, base, "mask_cells"))
+    path = scratch_path(spark, "pose_training_samples")
+    selection.write_samples(recs, path)
+    return spark.read.parquet(path)
+
+
+def pose_training_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Stored training sample records: one per main person, keyed by split and number."""
+    return _stored_sample_records(spark, base)
+
+
+def pose_training_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Two epochs of augmented, masked 57-channel targets of the stored training samples,
+    in shuffled batches of 10."""
+    from ..keypoints import training_set
+    return training_set.batched_targets(_stored_sample_records(spark, base), epochs=2, batch_size=10, seed=42)
+
+
 def epoch_batches(spark: SparkSession, base: str) -> DataFrame:
     """Two epochs of seeded batches of 10 training images."""
     from pyspark.sql import functions as F
