@@ -20,6 +20,7 @@ from ..operators import episodes as E
 from ..operators import orders as O
 from ..operators import sequences as Sq
 from ..operators.encode import one_hot_wide
+from ..session import scratch_path
 
 T = tuple(ACTIONS.domain)
 
@@ -105,20 +106,45 @@ def last_time_wide(ev: DataFrame) -> DataFrame:
     return widen(A.last_time_by_type(ev), ["actionType"], [(t,) for t in T], vals, name)
 
 
-def behaviour_block(ev: DataFrame, prefix: str = "") -> DataFrame:
+def stored_scope(ev: DataFrame, name: str, store: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The event scope narrowed to its four columns, and its episode-labelled events.
+
+    A block reads its scope a few dozen times (one aggregate or window per sub-block), and
+    a derived scope (the last session, the events after the last order) costs an ordered
+    scan of its own. With ``store`` both are written once as tables in the checkpoint folder
+    and every sub-block reads the stored rows, which also cuts the lineage.
+    """
+    s = ACTIONS
+    ev = ev.select(s.key, s.kind, s.time, s.tie)
+    if not store:
+        return ev, E.episodes(ev)
+    ev = save_block(ev, scratch_path(ev.sparkSession, f"scope-{name}"))
+    return ev, save_block(E.episodes(ev), scratch_path(ev.sparkSession, f"episodes-{name}"))
+
+
+def behaviour_block(ev: DataFrame, prefix: str = "", store: bool = True, ep: DataFrame | None = None) -> DataFrame:
     """The common behaviour block (86 columns) over any event scope: gap statistics, type
     statistics, type shares of the user and population, type spans, first times and their
-    cross-type differences, and the episode-duration summary."""
+    cross-type differences, and the episode-duration summary.
+
+    ``ep`` passes the scope's episodes when the caller has them (the scope is then used as
+    given); otherwise the scope is stored first (see ``stored_scope``)."""
+    if ep is None:
+        ev, ep = stored_scope(ev, f"behaviour-{prefix or 'all'}", store)
     users = ev.select("userid").distinct()
     blocks = [Sq.gap_stats(ev), A.type_stats(ev), shares_wide(ev), span_wide(ev), first_time_wide(ev),
-              E.episode_summary(ev)]
+              E.episode_summary(ev, ep=ep)]
     return prefixed(join_blocks(users, blocks), prefix)
 
 
-def sequence_block(ev: DataFrame) -> DataFrame:
+def sequence_block(ev: DataFrame, store: bool = True) -> DataFrame:
     """The sequence block: the behaviour block plus the newest-six view, prefix statistics,
     window shares, per-type lags and their statistics, last times, steps since each type,
-    times to the end and the per-episode durations and gap statistics."""
+    times to the end and the per-episode durations and gap statistics.
+
+    The scope and its episodes are computed once (stored when ``store``) and shared by
+    every sub-block."""
+    ev, ep = stored_scope(ev, "sequence", store)
     users = ev.select("userid").distinct()
     lne = widen(Sq.last_n_events(ev), ["rank"], [(r,) for r in range(1, 7)],
                 ["actionType", "actionTime", "type_diff", "time_diff"],
@@ -142,11 +168,11 @@ def sequence_block(ev: DataFrame) -> DataFrame:
                   lambda lab, v: f"type_{lab[0]}_steps")
     tte = widen(A.time_to_end(ev), ["actionType"], [(t,) for t in T], ["from_last"],
                 lambda lab, v: f"type_{lab[0]}_last_to_end")
-    durations = widen(E.episode_durations(ev), ["episode"], [(e,) for e in range(21)], ["duration"],
+    durations = widen(E.episode_durations(ev, ep=ep), ["episode"], [(e,) for e in range(21)], ["duration"],
                       lambda lab, v: f"episode_{lab[0]}_duration")
-    ep_gaps = widen(E.episode_gap_stats(ev), ["episode"], [(e,) for e in range(21)], [f"gap_{s}" for s in stats],
+    ep_gaps = widen(E.episode_gap_stats(ev, ep=ep), ["episode"], [(e,) for e in range(21)], [f"gap_{s}" for s in stats],
                     lambda lab, v: f"episode_{lab[0]}_{v}")
-    common = behaviour_block(ev)
+    common = behaviour_block(ev, ep=ep)
     blocks = [common, lne, prefix_stats, window_shares, lags, lag_stats, last_time_wide(ev), steps, tte, durations, ep_gaps]
     return join_blocks(users, blocks)
 

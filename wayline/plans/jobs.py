@@ -535,6 +535,10 @@ def keypoint_evaluation(spark: SparkSession, base: str) -> DataFrame:
     from ..keypoints import decode, evaluation
     img, sm, peaks = _decode_inputs(spark, base)
     people = decode.assemble_people(decode.match_limbs(decode.score_limbs(peaks, sm, img), peaks), peaks)
-    dets = decode.export_keypoints17(people, peaks)
+    # The AP summary reads the detections once per area range and threshold pass; storing
+    # them once keeps the decode from being recomputed for every read.
+    path = scratch_path(spark, "decoded_keypoints")
+    decode.export_keypoints17(people, peaks).write.mode("overwrite").parquet(path)
+    dets = spark.read.parquet(path)
     truth = _ann(spark, base).join(img.select("image_id"), "image_id", "left_semi")
     return evaluation.keypoint_ap(dets, truth)
