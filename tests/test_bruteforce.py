@@ -138,3 +138,16 @@ def test_epoch_batches_properties(spark, sf001):
         assert (g.groupby("batch_id").size() == 10).all()
     orders = [tuple(g.sort_values(["batch_id", "image_id"])["image_id"]) for _, g in first.groupby("epoch")]
     assert len(set(orders)) == len(orders)
+
+
+def test_keypoint_ap_is_one_for_the_truth_itself(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wayline.keypoints import evaluation
+    from wayline.sources.tables import read_table
+    ann = read_table(spark, sf001, "person_annotations")
+    dets = evaluation.scorable_truths(ann).select("image_id", F.lit(1).alias("category_id"), "keypoints",
+                                                  F.col("area").alias("score"))
+    got = {r["metric"]: r["value"] for r in evaluation.keypoint_ap(dets, ann).collect()}
+    assert set(got) == {"AP", "AP50", "AP75", "AR", "AR50", "AR75", "AP_medium", "AR_medium", "AP_large", "AR_large"}
+    assert all(abs(v - 1.0) < 1e-9 for v in got.values()), got

@@ -28,10 +28,13 @@ def scorable_truths(ann: DataFrame) -> DataFrame:
 
 def _oks(det_kp: Column, gt_kp: Column, area: Column) -> Column:
     sig = F.array(*[F.lit(s) for s in OKS_SIGMAS])
-    terms = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda i: F.when(
-        F.get(gt_kp, i * 3 + 2) > 0,
-        F.exp(-(((F.get(det_kp, i * 3) - F.get(gt_kp, i * 3)) ** 2 + (F.get(det_kp, i * 3 + 1) - F.get(gt_kp, i * 3 + 1)) ** 2)
-                / (2 * area * (2 * F.get(sig, i)) ** 2)))))
+    def term(i):
+        d2 = (F.get(det_kp, i * 3) - F.get(gt_kp, i * 3)) ** 2 + (F.get(det_kp, i * 3 + 1) - F.get(gt_kp, i * 3 + 1)) ** 2
+        # A truth of area 0 takes the limit of the kernel: 1 on the joint, 0 elsewhere.
+        k = F.when(area > 0, F.exp(-d2 / (2 * area * (2 * F.get(sig, i)) ** 2))).otherwise(
+            F.when(d2 == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        return F.when(F.get(gt_kp, i * 3 + 2) > 0, k)
+    terms = F.transform(F.sequence(F.lit(0), F.lit(16)), term)
     labelled = F.filter(terms, lambda t: t.isNotNull())
     return F.aggregate(labelled, F.lit(0.0), lambda a, t: a + t) / F.size(labelled)
 

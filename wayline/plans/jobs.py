@@ -422,13 +422,10 @@ def premium_purchase_scoring(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_validate_rounds(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from ..models import boosting
     from . import scoring
     data, names = scoring.prepared_matrix(spark, base)
-    train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    table, _ = boosting.cross_validate_rounds(train, names)
+    table, _ = boosting.cross_validate_rounds(scoring.labelled_train(data), names)
     return table
 
 

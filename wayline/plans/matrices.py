@@ -19,7 +19,7 @@ from ..operators import sequences as Sq
 from ..session import scratch_path
 from ..sources.profiles import clean_profiles
 from . import blocks as B
-from .cross import feature_cross
+from .cross import with_crosses
 
 T = B.T
 
@@ -58,7 +58,7 @@ def full_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
         "less_day_to_end": ltte,
     }
     m = B.join_blocks(spine_of(t), _store(parts, store))
-    return B.join_blocks(m, [feature_cross(m)])
+    return with_crosses(m)
 
 
 def basic_matrix(t: dict[str, DataFrame], store: bool = False) -> DataFrame:
@@ -141,7 +141,7 @@ def extended_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
              "predict_order": no_episodes(B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_")),
              "less_day": no_episodes(B.behaviour_block(Sc.last_session(ev), "less_day_"))}
     m = B.join_blocks(spine_of(t), _store(parts, store))
-    return B.join_blocks(m, [feature_cross(m, extended_cross_spec())])
+    return with_crosses(m, extended_cross_spec())
 
 
 def scoring_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:

@@ -33,11 +33,18 @@ def prepared_matrix(spark: SparkSession, base: str, fmt: str = "parquet") -> tup
     return ready.persist(StorageLevel.MEMORY_AND_DISK), names
 
 
+def labelled_train(data: DataFrame) -> DataFrame:
+    """Train users that carry a label (a train row without one can be neither learned from nor
+    scored against), with the label as a double."""
+    return data.filter((F.col("split") == "train") & F.col("label").isNotNull()).withColumn(
+        "label", F.col("label").cast("double"))
+
+
 def run_scoring(spark: SparkSession, base: str, out_dir: str, preset: Bo.Preset = Bo.SHALLOW) -> ScoringRun:
     """Fit on the train users, choose the rounds by k-fold AUC, score the test users, and
     write ``predictions.csv`` (userid,orderType), ``rounds.csv`` and ``importance.csv``."""
     data, names = prepared_matrix(spark, base)
-    train = data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
+    train = labelled_train(data)
     test = data.filter(F.col("split") == "test")
     rounds, best = Bo.cross_validate_rounds(train, names, preset)
     model = Bo.fit(train, names, best, preset)
@@ -54,8 +61,7 @@ def run_scoring(spark: SparkSession, base: str, out_dir: str, preset: Bo.Preset
 def holdout_auc(spark: SparkSession, base: str, preset: Bo.Preset = Bo.SHALLOW, rounds: int = 40) -> float | None:
     """AUC on a held-out fifth of the train users of a model fitted on the other four fifths."""
     data, names = prepared_matrix(spark, base)
-    train = Bo.fold_column(data.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("double")),
-                           5, preset.seed)
+    train = Bo.fold_column(labelled_train(data), 5, preset.seed)
     model = Bo.fit(train.filter(F.col("fold") != 0), names, rounds, preset)
     held = train.filter(F.col("fold") == 0)
     scored = Bo.score(model, held, name="score").join(held.select("userid", "label"), "userid")
@@ -67,6 +73,6 @@ def premium_share_auc(spark: SparkSession, spine: DataFrame, od: DataFrame) -> D
     orders): a sanity metric of the label. One row: auc, n_pos, n_neg."""
     from ..models.metrics import auc_table
     share = od.groupBy("userid").agg(F.avg((F.col("orderType") == 1).cast("double")).alias("_s"))
-    s = spine.filter(F.col("split") == "train").join(share, "userid", "left").select(
+    s = spine.filter((F.col("split") == "train") & F.col("orderType").isNotNull()).join(share, "userid", "left").select(
         F.col("orderType").cast("double").alias("label"), F.coalesce(F.col("_s"), F.lit(0.0)).alias("score"))
     return auc_table(spark, s)
