@@ -151,3 +151,28 @@ def test_keypoint_ap_is_one_for_the_truth_itself(spark, sf001):
     got = {r["metric"]: r["value"] for r in evaluation.keypoint_ap(dets, ann).collect()}
     assert set(got) == {"AP", "AP50", "AP75", "AR", "AR50", "AR75", "AP_medium", "AR_medium", "AP_large", "AR_large"}
     assert all(abs(v - 1.0) < 1e-9 for v in got.values()), got
+
+
+def test_keypoint_ap_hand_computed(spark):
+    from wayline.keypoints import evaluation
+    # Made-up image with two large people; detections rank true, false, true by score.
+    a = [v for s in range(17) for v in (100 + 5 * s, 100 + 3 * s, 2)]
+    b = [v for s in range(17) for v in (400 + 5 * s, 300 + 3 * s, 2)]
+    far = [v for s in range(17) for v in (20, 20, 2)]
+    ann = spark.createDataFrame(
+        [(1, 7, 1, [90.0, 90.0, 100.0, 100.0], 10000.0, 17, 0, a),
+         (2, 7, 2, [390.0, 290.0, 100.0, 100.0], 10000.0, 17, 0, b)],
+        "ann_id bigint, image_id bigint, seq bigint, bbox array<double>, area double, num_keypoints int, "
+        "iscrowd int, keypoints array<int>")
+    det = spark.createDataFrame([(7, 1, a, 0.9), (7, 1, far, 0.8), (7, 1, b, 0.7)],
+                                "image_id bigint, category_id int, keypoints array<int>, score double")
+    got = {r["metric"]: r["value"] for r in evaluation.keypoint_ap(det, ann).collect()}
+    # All ranges: precision 1 up to recall 0.5, then 2/3 at recall 1 (101-point interpolation).
+    ap = (51 * 1.0 + 50 * (2 / 3)) / 101
+    for m in ("AP", "AP50", "AP75"):
+        assert abs(got[m] - ap) < 1e-12, (m, got[m])
+    # The unmatched detection has no extent, so it does not count in the large range.
+    assert got["AP_large"] == 1.0
+    for m in ("AR", "AR50", "AR75", "AR_large"):
+        assert got[m] == 1.0
+    assert got["AP_medium"] == 0.0 and got["AR_medium"] == 0.0

@@ -47,80 +47,98 @@ def keypoint_similarity(det: DataFrame, ann: DataFrame) -> DataFrame:
                                         _oks(F.col("_dk"), F.col("_gk"), F.col("area")).alias("oks"))
 
 
-def match_detections(det: DataFrame, ann: DataFrame, lo: float = 0.0, hi: float = 1e10) -> DataFrame:
+def _ranges(ranges) -> Column:
+    return F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
+                     for n, lo, hi in ranges])
+
+
+def _in_range(area: Column) -> Column:
+    return area.between(F.col("rg.lo"), F.col("rg.hi") - 1e-9)
+
+
+def match_detections_by_range(det: DataFrame, ann: DataFrame, ranges=AREA_RANGES) -> DataFrame:
     """Greedy per-image matching at each OKS threshold: detections in score order (top 20)
-    take the unmatched truth with the highest OKS at or above the threshold. Truths whose
-    area is outside [lo, hi) are ignored, and so are detections matched to them.
+    take the unmatched truth with the highest OKS at or above the threshold. The matching
+    does not depend on the area range, so it runs once; then, per range, truths whose area
+    is outside [lo, hi) are ignored, and so are detections matched to them (unmatched
+    detections count only in a range starting at 0).
 
-    Returns (threshold, image_id, det_rank, score, tp) for the detections that count.
+    Returns (range, threshold, image_id, det_rank, score, tp) for the detections that count.
     """
     top = ranked_detections(det).filter(F.col("det_rank") <= MAX_DETECTIONS)
     truths = scorable_truths(ann)
     sims = keypoint_similarity(det, ann).join(truths.select("ann_id", "area"), "ann_id")
-    cand = sims.select("image_id", "det_rank", F.struct("oks", "ann_id", (F.col("area").between(lo, hi - 1e-9)).alias("in_range")).alias("c"))
+    cand = sims.select("image_id", "det_rank", F.struct("oks", "ann_id", "area").alias("c"))
     cand = cand.groupBy("image_id", "det_rank").agg(F.collect_list("c").alias("cands"))
     dets = top.select("image_id", "det_rank", "score").join(cand, ["image_id", "det_rank"], "left")
     per_image = dets.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("det_rank", "score", "cands"))).alias("ds"))
     per_image = per_image.select("image_id", "ds", F.explode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("threshold"))
-    empty = F.array().cast("array<struct<det_rank:int,score:double,ann_id:bigint,in_range:boolean>>")
+    empty = F.array().cast("array<struct<det_rank:int,score:double,ann_id:bigint,area:double>>")
 
     def step(acc, d):
-        taken = F.transform(acc, lambda a: a["ann_id"])
-        ok = F.filter(F.coalesce(d["cands"], F.array().cast(
-            "array<struct<oks:double,ann_id:bigint,in_range:boolean>>")),
-            lambda c: (c["oks"] >= F.col("threshold")) & ~F.array_contains(taken, c["ann_id"]))
+        # Unmatched detections leave a NULL; it must not enter the membership test, where
+        # it would turn "not taken" into NULL for every later detection.
+        taken = F.filter(F.transform(acc, lambda a: a["ann_id"]), lambda x: x.isNotNull())
+        ok = F.filter(F.coalesce(d["cands"], F.array().cast("array<struct<oks:double,ann_id:bigint,area:double>>")),
+                      lambda c: (c["oks"] >= F.col("threshold")) & ~F.array_contains(taken, c["ann_id"]))
         best = F.when(F.size(ok) > 0, F.array_max(ok))
         rec = F.struct(d["det_rank"].alias("det_rank"), d["score"].alias("score"),
-                       best["ann_id"].alias("ann_id"), best["in_range"].alias("in_range"))
+                       best["ann_id"].alias("ann_id"), best["area"].alias("area"))
         return F.concat(acc, F.array(rec))
     matched = per_image.select("threshold", "image_id", F.explode(F.aggregate("ds", empty, step)).alias("m"))
-    m = matched.select("threshold", "image_id", "m.det_rank", "m.score", "m.ann_id", "m.in_range")
-    counted = m.filter(F.col("ann_id").isNull() & F.lit(lo == 0.0) | F.col("in_range"))
-    return counted.select("threshold", "image_id", "det_rank", "score", F.col("ann_id").isNotNull().alias("tp"))
+    m = matched.select("threshold", "image_id", "m.det_rank", "m.score", "m.ann_id", "m.area",
+                       F.explode(_ranges(ranges)).alias("rg"))
+    hit = F.col("ann_id").isNotNull()
+    counted = m.filter((~hit & (F.col("rg.lo") == 0.0)) | (hit & _in_range(F.col("area"))))
+    return counted.select(F.col("rg.name").alias("range"), "threshold", "image_id", "det_rank", "score", hit.alias("tp"))
+
+
+def match_detections(det: DataFrame, ann: DataFrame, lo: float = 0.0, hi: float = 1e10) -> DataFrame:
+    """The matching for one area range [lo, hi): (threshold, image_id, det_rank, score, tp)."""
+    return match_detections_by_range(det, ann, (("range", lo, hi),)).drop("range")
 
 
-def keypoint_ap(det: DataFrame, ann: DataFrame) -> DataFrame:
+def keypoint_ap(det: DataFrame, ann: DataFrame, ranges=AREA_RANGES) -> DataFrame:
     """COCO-style keypoint AP and AR: for each area range and threshold, precision
     interpolated at 101 recall points; AP averages over thresholds, AP50 / AP75 pick one.
-    Returns rows (metric, value)."""
+    All ranges and thresholds are evaluated in one pass, as groups. Returns rows
+    (metric, value): AP, AP50, AP75, AR, AR50, AR75 for the range 'all', AP_name and
+    AR_name for the others."""
     spark = det.sparkSession
-    out = []
-    for name, lo, hi in AREA_RANGES:
-        truths = scorable_truths(ann).filter(F.col("area").between(lo, hi - 1e-9))
-        n_truth = truths.agg(F.count(F.lit(1))).scalar()
-        m = match_detections(det, ann, lo, hi)
-        m = m.withColumn("_neg", -F.col("score"))
-        m = global_index(m, ["_neg", "image_id", "det_rank"], "_i", groups=["threshold"])
-        # Interpolated precision only peaks at true positives, so precision and recall are
-        # needed at those rows alone: a true positive's rank among all counted detections
-        # and its rank among the true positives give both, with no running window.
-        tp_rows = global_index(m.filter("tp"), ["_neg", "image_id", "det_rank"], "_ti", groups=["threshold"])
-        tp_rows = tp_rows.withColumn("_npos", n_truth)
-        prec = (F.col("_ti") + 1) / (F.col("_i") + 1)
-        rec = F.try_divide((F.col("_ti") + 1).cast("double"), F.col("_npos").cast("double"))
-        pr = tp_rows.select("threshold", prec.alias("p"), rec.alias("r"))
-        bucket = pr.select("threshold", "p", "r", F.floor(F.col("r") * 100 + 1e-9).cast("int").alias("k"))
-        best = bucket.groupBy("threshold", "k").agg(F.max("p").alias("p"))
-        grid = spark.range(0, 101).select(
-            F.col("id").cast("int").alias("k"),
-            F.explode(F.array(*[F.lit(float(t)) for t in THRESHOLDS])).alias("threshold"))
-        suffix = Window.partitionBy("threshold").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        interp = grid.join(best, ["threshold", "k"], "left").withColumn(
-            "ip", F.coalesce(F.max("p").over(suffix), F.lit(0.0)))
-        ap_t = interp.groupBy("threshold").agg(F.avg("ip").alias("ap"))
-        ar_t = pr.groupBy("threshold").agg(F.max("r").alias("ar"))
-        both = ap_t.join(ar_t, "threshold", "full_outer")
-        both = grid.select("threshold").distinct().join(both, "threshold", "left").fillna(0.0, ["ap", "ar"])
-        suffix_name = "" if name == "all" else f"_{name}"
-        summary = both.agg(F.avg("ap").alias("AP"), F.avg("ar").alias("AR"),
-                           F.max(F.when(F.col("threshold") == 0.5, F.col("ap"))).alias("AP50"),
-                           F.max(F.when(F.col("threshold") == 0.75, F.col("ap"))).alias("AP75"),
-                           F.max(F.when(F.col("threshold") == 0.5, F.col("ar"))).alias("AR50"),
-                           F.max(F.when(F.col("threshold") == 0.75, F.col("ar"))).alias("AR75"))
-        metrics = ["AP", "AR"] if name != "all" else ["AP", "AP50", "AP75", "AR", "AR50", "AR75"]
-        out.append(summary.select(F.inline(F.array(*[
-            F.struct(F.lit(mname + suffix_name).alias("metric"), F.col(mname).alias("value")) for mname in metrics]))))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    keys = ["range", "threshold"]
+    truths = scorable_truths(ann).select("area", F.explode(_ranges(ranges)).alias("rg")).filter(_in_range(F.col("area")))
+    # One row per area range, so the join below is bounded by the range list.
+    n_truth = truths.groupBy(F.col("rg.name").alias("range")).agg(F.count(F.lit(1)).alias("_npos"))
+    m = match_detections_by_range(det, ann, ranges).withColumn("_neg", -F.col("score"))
+    m = global_index(m, ["_neg", "image_id", "det_rank"], "_i", groups=keys)
+    # Interpolated precision only peaks at true positives, so precision and recall are
+    # needed at those rows alone: a true positive's rank among all counted detections
+    # and its rank among the true positives give both, with no running window.
+    tp_rows = global_index(m.filter("tp"), ["_neg", "image_id", "det_rank"], "_ti", groups=keys)
+    tp_rows = tp_rows.join(F.broadcast(n_truth), "range", "left")
+    prec = (F.col("_ti") + 1) / (F.col("_i") + 1)
+    rec = F.try_divide((F.col("_ti") + 1).cast("double"), F.col("_npos").cast("double"))
+    pr = tp_rows.select(*keys, prec.alias("p"), rec.alias("r"))
+    bucket = pr.select(*keys, "p", "r", F.floor(F.col("r") * 100 + 1e-9).cast("int").alias("k"))
+    best = bucket.groupBy(*keys, "k").agg(F.max("p").alias("p"))
+    grid = spark.range(0, 101).select(
+        F.col("id").cast("int").alias("k"),
+        F.explode(F.array(*[F.lit(n) for n, _, _ in ranges])).alias("range")).select(
+        "k", "range", F.explode(F.array(*[F.lit(float(t)) for t in THRESHOLDS])).alias("threshold"))
+    suffix = Window.partitionBy(*keys).orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    interp = grid.join(best, [*keys, "k"], "left").withColumn("ip", F.coalesce(F.max("p").over(suffix), F.lit(0.0)))
+    ap_t = interp.groupBy(*keys).agg(F.avg("ip").alias("ap"))
+    ar_t = pr.groupBy(*keys).agg(F.max("r").alias("ar"))
+    both = grid.select(*keys).distinct().join(ap_t.join(ar_t, keys, "full_outer"), keys, "left").fillna(0.0, ["ap", "ar"])
+    summary = both.groupBy("range").agg(F.avg("ap").alias("AP"), F.avg("ar").alias("AR"),
+                                        F.max(F.when(F.col("threshold") == 0.5, F.col("ap"))).alias("AP50"),
+                                        F.max(F.when(F.col("threshold") == 0.75, F.col("ap"))).alias("AP75"),
+                                        F.max(F.when(F.col("threshold") == 0.5, F.col("ar"))).alias("AR50"),
+                                        F.max(F.when(F.col("threshold") == 0.75, F.col("ar"))).alias("AR75"))
+    is_all = F.col("range") == "all"
+    rows = []
+    for name in ("AP", "AP50", "AP75", "AR", "AR50", "AR75"):
+        label = F.when(is_all, F.lit(name)).otherwise(F.concat(F.lit(name + "_"), F.col("range")))
+        keep = is_all | F.lit(name in ("AP", "AR"))
+        rows.append(F.struct(label.alias("metric"), F.col(name).alias("value"), keep.alias("keep")))
+    return summary.select(F.inline(F.array(*rows))).filter("keep").drop("keep")

@@ -334,8 +334,13 @@ def keypoint_similarity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keypoint_ap(spark: SparkSession, base: str) -> DataFrame:
+    """AP / AR of the model's detections on the images it was run on (the validation source)."""
+    from pyspark.sql import functions as F
+
     from ..keypoints import evaluation
-    return evaluation.keypoint_ap(read_table(spark, base, "keypoint_detections"), _ann(spark, base))
+    evaluated = _img(spark, base).filter(F.col("source") == "val").select("image_id")
+    truth = _ann(spark, base).join(evaluated, "image_id", "left_semi")
+    return evaluation.keypoint_ap(read_table(spark, base, "keypoint_detections"), truth)
 
 
 def _stored_sample_records(spark, base):
