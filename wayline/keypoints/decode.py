@@ -51,8 +51,17 @@ def score_limbs(peaks: DataFrame, maps: DataFrame, images: DataFrame, eps: float
         "_ux", dx / F.col("_norm")).withColumn("_uy", dy / F.col("_norm"))
     pts = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))).alias("_k"))
     frac = F.col("_k") / float(SAMPLES - 1)
-    pts = pts.withColumn("y", F.bround(F.col("ya") + frac * dy).cast("int")).withColumn(
-        "x", F.bround(F.col("xa") + frac * dx).cast("int"))
+    # The field is read at the fractional sample point, interpolated bilinearly from the
+    # four surrounding cells, as on a map resized to full resolution.
+    fy, fx0 = F.col("ya") + frac * dy, F.col("xa") + frac * dx
+    pts = pts.withColumn("_fy", fy).withColumn("_fx", fx0)
+    corners = F.array(*[F.struct(F.lit(oy).alias("oy"), F.lit(ox).alias("ox")) for oy in (0, 1) for ox in (0, 1)])
+    pts = pts.select("*", F.explode(corners).alias("_c"))
+    y0, x0 = F.floor(F.col("_fy")), F.floor(F.col("_fx"))
+    wy = F.when(F.col("_c.oy") == 1, F.col("_fy") - y0).otherwise(1 - (F.col("_fy") - y0))
+    wx = F.when(F.col("_c.ox") == 1, F.col("_fx") - x0).otherwise(1 - (F.col("_fx") - x0))
+    pts = pts.withColumn("y", (y0 + F.col("_c.oy")).cast("int")).withColumn(
+        "x", (x0 + F.col("_c.ox")).cast("int")).withColumn("_w", wy * wx).filter(F.col("_w") > 0)
     field = maps.filter(F.col("channel") < 38).groupBy("image_id", "channel", "y", "x").agg(
         F.max("value").cast("double").alias("v"))
     fx = field.select("image_id", (F.col("channel") / 2).cast("int").alias("limb"), "y", "x",
@@ -60,7 +69,10 @@ def score_limbs(peaks: DataFrame, maps: DataFrame, images: DataFrame, eps: float
                       F.when(F.col("channel") % 2 == 1, F.col("v")).alias("fy"))
     fx = fx.groupBy("image_id", "limb", "y", "x").agg(F.max("fx").alias("fx"), F.max("fy").alias("fy"))
     j = pts.join(fx, ["image_id", "limb", "y", "x"], "left")
-    dot = F.coalesce(F.col("fx"), F.lit(0.0)) * F.col("_ux") + F.coalesce(F.col("fy"), F.lit(0.0)) * F.col("_uy")
+    part = F.col("_w") * (F.coalesce(F.col("fx"), F.lit(0.0)) * F.col("_ux") + F.coalesce(F.col("fy"), F.lit(0.0)) * F.col("_uy"))
+    j = j.groupBy("image_id", "limb", "step", "peak_a", "peak_b", "score_a", "score_b", "_norm", "_k").agg(
+        F.sum(part).alias("_dot"))
+    dot = F.col("_dot")
     g = j.groupBy("image_id", "limb", "step", "peak_a", "peak_b", "score_a", "score_b", "_norm").agg(
         F.avg(dot).alias("_mid"), F.sum((dot > MIN_DOT).cast("int")).alias("_hits"))
     g = g.join(grid_size(images), "image_id")
