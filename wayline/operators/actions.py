@@ -92,18 +92,13 @@ def type_recency(ev: DataFrame, as_of: DataFrame | None = None, spec: EventSpec
                    lambda k: [(F.col("_anchor") - F.col(f"l_{k}")).alias("recency")])
 
 
-def _type_totals(ev: DataFrame, spec: EventSpec) -> DataFrame:
-    """One row of per-type totals over the whole table (nine values)."""
-    t = _t(spec)
-    return ev.agg(*[count_when(t == k).alias(f"_tot_{k}") for k in spec.domain])
-
-
 def type_shares(ev: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:
     """Long form (user, type): share of the user's actions and of the population's actions."""
     t = _t(spec)
     wide = ev.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"),
                                     *[count_when(t == k).alias(f"n_{k}") for k in spec.domain])
-    wide = with_anchor(wide, _type_totals(ev, spec))
+    # Population totals are sums of the per-user counts: no second pass over the events.
+    wide = with_anchor(wide, wide.agg(*[F.sum(f"n_{k}").alias(f"_tot_{k}") for k in spec.domain]))
     return to_long(wide, [spec.key], spec.kind, spec.domain,
                    lambda k: [(F.col(f"n_{k}") / F.col("_n")).alias("person_pct"),
                               (F.col(f"n_{k}") / F.col(f"_tot_{k}")).alias("tol_pct")])

@@ -80,7 +80,8 @@ def last_n_type_shares(ev: DataFrame, ks=range(1, 6), spec: EventSpec = ACTIONS)
     wide = top.groupBy(spec.key).agg(
         *[count_when(r <= k).alias(f"w_{k}") for k in ks],
         *[count_when((r <= k) & (t == d)).alias(f"n_{k}_{d}") for k, d in cells])
-    totals = top.agg(*[count_when((r <= k) & (t == d)).alias(f"tot_{k}_{d}") for k, d in cells])
+    # Population totals are sums of the per-user counts: no second pass over the ranked events.
+    totals = wide.agg(*[F.sum(f"n_{k}_{d}").alias(f"tot_{k}_{d}") for k, d in cells])
     wide = with_anchor(wide, totals)
 
     def build(i):
@@ -189,7 +190,7 @@ def last_n_oldest_first(ev: DataFrame, n: int = 6, per_type: int = 5, spec: Even
         *[F.max(F.when(F.col("pos") == i, t)).alias(f"type_{i}") for i in range(1, n + 1)],
         *[F.max(F.when(F.col("pos") == i, F.col(spec.time))).alias(f"time_{i}") for i in range(1, n + 1)],
         *[count_when(t == d).alias(f"_n_{d}") for d in spec.domain])
-    totals = top.agg(*[count_when(t == d).alias(f"_tot_{d}") for d in spec.domain])
+    totals = wide.agg(*[F.sum(f"_n_{d}").alias(f"_tot_{d}") for d in spec.domain])
     wide = with_anchor(wide, totals)
     types = F.array(*[F.col(f"type_{i}") for i in range(1, n + 1)])
     times = F.array(*[F.col(f"time_{i}") for i in range(1, n + 1)])
