@@ -82,12 +82,16 @@ def lookback_counts(ev: DataFrame, days=LOOKBACK_DAYS, as_of: DataFrame | None =
 
 def type_recency(ev: DataFrame, as_of: DataFrame | None = None, spec: EventSpec = ACTIONS) -> DataFrame:
     """Long form (user, type): the log's latest time minus the user's latest time of the type."""
-    anchor = as_of if as_of is not None else table_anchor(ev, spec)
-    anchor = anchor.select(F.col(anchor.columns[0]).alias("_anchor"))
     t = _t(spec)
     wide = ev.groupBy(spec.key).agg(
-        *[F.max(F.when(t == k, F.col(spec.time))).alias(f"l_{k}") for k in spec.domain])
-    wide = with_anchor(wide, anchor)
+        *[F.max(F.when(t == k, F.col(spec.time))).alias(f"l_{k}") for k in spec.domain],
+        F.max(spec.time).alias("_last"))
+    if as_of is None:
+        # The log's end is the latest of the users' latest times: no second pass over the log.
+        anchor = wide.agg(F.max("_last").alias("_anchor"))
+    else:
+        anchor = as_of.select(F.col(as_of.columns[0]).alias("_anchor"))
+    wide = with_anchor(wide.drop("_last"), anchor)
     return to_long(wide, [spec.key], spec.kind, spec.domain,
                    lambda k: [(F.col("_anchor") - F.col(f"l_{k}")).alias("recency")])
 
