@@ -176,3 +176,21 @@ def test_keypoint_ap_hand_computed(spark):
     for m in ("AR", "AR50", "AR75", "AR_large"):
         assert got[m] == 1.0
     assert got["AP_medium"] == 0.0 and got["AR_medium"] == 0.0
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_type_last_n_lag_stats(spark, sf0001, odd, where):
+    base = sf0001 if where == "sf0001" else odd
+    ev = _pd(base, "app_actions").sort_values(["userid", "actionType", "actionTime", "seq"],
+                                              ascending=[True, True, False, False])
+    want = {}
+    for (uid, typ), g in ev.groupby(["userid", "actionType"]):
+        v = list(g["actionTime"])[:5]
+        for p in range(1, 4):
+            for s in range(2, 6 - p):
+                want[(uid, typ, p, s)] = _stats([v[j] - v[j + p] for j in range(min(s, len(v))) if j + p < len(v)])
+    got = {(r["userid"], r["actionType"], r["p"], r["s"]): [r["max"], r["min"], r["mean"], r["median"], r["std"], r["sum"]]
+           for r in jobs.type_last_n_lag_stats(spark, base).collect()}
+    assert set(got) == set(want)
+    bad = [(k, got[k], want[k]) for k in want if not all(_close(a, b) for a, b in zip(got[k], want[k]))]
+    assert not bad, bad[:3]
