@@ -117,11 +117,12 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
 def keep_first_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """The documents without near-duplicates of a smaller id; all columns are kept.
 
-    Rows that repeat an id count as copies of one document: one of them stays.
+    Rows that repeat an id count as copies of one document: one of them stays. Rows without an id
+    cannot be told apart and all stay.
     """
-    kept = near_duplicates(docs, id_col=id_col, text_col=text_col, **how).filter(F.col(id_col) == F.col("component_id"))
-    kept = kept.select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept"], "left_semi").dropDuplicates([id_col])
+    first = near_duplicates(docs, id_col=id_col, text_col=text_col, **how).filter(F.col(id_col) == F.col("component_id"))
+    named = docs.join(first.select(id_col).distinct(), id_col, "left_semi").dropDuplicates([id_col])
+    return named.select(docs.columns).union(docs.filter(F.col(id_col).isNull()))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,18 +15,21 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 def encode(values: np.ndarray) -> np.ndarray:
     """Pack unsigned 64-bit integers into words. The last word may be padded with zeros."""
     values = np.ascontiguousarray(values, np.uint64)
+    # Exact below 2**53. Rounding can only call a value one bit wider, which costs a little space.
+    width = np.zeros(len(values) + 60, np.uint8)
+    width[:len(values)] = np.frexp(values.astype(np.float64))[1]
     selector = np.zeros(len(values), np.uint8)  # of a word that would start at each place
-    step = np.ones(len(values), np.int64)
     for number, (count, bits) in reversed([*enumerate(LAYOUTS, 1)]):
-        too_wide = np.concatenate([[0], np.cumsum(values >> np.uint64(bits) > 0)])
-        ends = np.minimum(np.arange(len(values)) + count, len(values))
-        fits = too_wide[ends] == too_wide[:-1]
-        selector[fits], step[fits] = number, count
-    steps, at, firsts = step.tolist(), 0, []
-    while at < len(steps):
-        firsts.append(at)
-        at += steps[at]
-    first = np.array(firsts, np.int64)
+        too_wide = np.zeros(len(width) + 1, np.int32)
+        np.cumsum(width > bits, out=too_wide[1:])
+        selector[too_wide[count:count + len(values)] == too_wide[:len(values)]] = number
+    step = np.array([1, *[count for count, _ in LAYOUTS]])[selector]
+    # Words start where the steps lead from 0. Jumps of 1, 2, 4, ... words double the known starts.
+    jump = np.append(np.minimum(np.arange(len(values)) + step, len(values)), len(values))
+    first = np.zeros(1, np.int64)
+    while first[-1] < len(values):
+        first, jump = np.concatenate([first, jump[first]]), jump[jump]
+    first = first[first < len(values)]
     chosen = selector[first]
     place = np.concatenate([[0], np.cumsum(1 + (chosen == 0))])
     words = np.zeros(place[-1], np.uint64)
