@@ -35,19 +35,20 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``).
 
-    On a cluster this setting names shared storage. Only when it is unset (local
-    runs, tests) is a fresh private folder created and registered.
+    Executors on other machines must see what is written there, so on a cluster the setting is
+    required. Only a local session without it gets a private folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
-    if not current:
-        current = tempfile.mkdtemp(prefix="wayline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="wayline-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder.rstrip("/")):
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
