@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with every distinct word encoded once.
 
-The texts are cut into words, which are shuffled by word with the positions at which they occur.
-Where a word arrives it is encoded once, and the ids go back to the block of documents that the
-positions belong to. A block, one batch of documents, keeps a word's positions in one row however
-often it occurs there. Decoding looks the ids up in the table of token bytes.
+The texts are cut into words, which are shuffled by word. Where a word arrives it is encoded once,
+and its ids go back to the block of documents it came from, where they are put at the word's
+positions. A block, one batch of documents, sends a word once however often it occurs there, and
+its words travel in packets, by a hash of the word: a row per word would cost far more than the
+word. Decoding looks the ids up in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # PATTERN always splits before a space that something else than white space follows
 WORD_START = re.compile(r" (?=\S)")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PARTS = 256  # packets that a block's words are dealt to
+PACKETS = "block long, part int, packet binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,48 +45,57 @@ def words_of(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]] if text else []
 
 
-def binary_column(data: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """A binary column whose rows are the stretches of ``data`` between ``starts``."""
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)])
+def varints(values: np.ndarray) -> bytes:
+    return pack_varints(np.asarray(values, np.int64))[0].tobytes()
 
 
-def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A binary column's bytes and where each row starts in them."""
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    return data, offsets - offsets[0]
+def integers(packed: bytes) -> np.ndarray:
+    return unpack_varints(np.frombuffer(packed, np.uint8))[0]
+
+
+def pack(**fields: object) -> bytes:
+    """Named values (bytes, or lists of integers) as one compressed binary value."""
+    batch, out = pa.RecordBatch.from_pylist([fields]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def unpack(packet: bytes) -> dict[str, object]:
+    return pa.ipc.open_stream(packet).read_all().to_pylist()[0]
 
 
 def exploded_words(docs: DataFrame) -> DataFrame:
-    """Words of ``(id, text)`` by block: ``(block, word, positions, docs)``.
+    """Words of ``(id, text)`` in packets ``(block, part, packet)``.
 
-    ``positions`` holds the gaps between a word's places in the block as varints. One row per block
-    has no word; its ``docs`` lists the block's documents with their numbers of words.
+    Packets 0 to ``PARTS - 1`` hold the distinct words of a block by hash, the more frequent first.
+    One more packet lists the block's documents, and for every position the word found there.
     """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             block = TaskContext.get().partitionId() << 32 | number
-            texts = [words_of(text) for text in batch["text"].to_pylist()]
-            coded = pa.array([word for words in texts for word in words], pa.string()).dictionary_encode()
-            code = coded.indices.to_numpy()
-            place = np.argsort(code, kind="stable")
-            counts = np.bincount(code, minlength=len(coded.dictionary))
-            gaps = np.diff(place, prepend=0)
-            first = starts_of(counts)
-            gaps[first[:-1]] = place[first[:-1]]
-            packed, sizes = pack_varints(gaps)
-            positions = binary_column(packed, starts_of(sizes)[first])
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array(np.full(len(counts), block)), "word": coded.dictionary, "positions": positions,
-                "docs": pa.nulls(len(counts), DOCS)})
-            listed = [{"id": i, "words": len(words)} for i, words in zip(batch["id"].to_pylist(), texts)]
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block]), "word": pa.nulls(1, pa.string()),
-                                              "positions": pa.array([b""]), "docs": pa.array([listed], DOCS)})
-
-    return docs.mapInArrow(explode, "block long, word string, positions binary, docs array<struct<id:long,words:int>>")
-
-
-DOCS = pa.list_(pa.struct([("id", pa.int64()), ("words", pa.int32())]))
+            positions, counts, numbers = [np.array([], np.int64)], [], {}
+            for text in batch["text"]:
+                words = words_of(text.as_py())
+                positions.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64))
+                counts.append(len(words))
+            positions, words = np.concatenate(positions), [word.encode() for word in numbers]
+            order = np.argsort(-np.bincount(positions, minlength=len(words)), kind="stable")
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))  # small numbers for frequent words
+            by_part: list[list[bytes]] = [[] for _ in range(PARTS)]
+            parts = bytearray()
+            for i in order.tolist():
+                parts.append(zlib.crc32(words[i]) % PARTS)
+                by_part[parts[-1]].append(words[i])
+            rows = {part: pack(words=b"".join(found), sizes=varints([len(word) for word in found]))
+                    for part, found in enumerate(by_part) if found}
+            rows[PARTS + block % PARTS] = pack(ids=batch["id"].to_pylist(), counts=counts, parts=bytes(parts),
+                                               positions=varints(rank[positions]))
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(rows), block), "part": pa.array(rows, pa.int32()),
+                                              "packet": pa.array(rows.values(), pa.binary())})
+
+    return docs.mapInArrow(explode, PACKETS)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,41 +105,41 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        last, known = None, {}
         for batch in batches:
-            words = batch["word"].dictionary_encode()
-            tokens = [encoding.encode_ordinary(word) for word in words.dictionary.to_pylist()]
-            each = starts_of(np.array([len(t) for t in tokens], np.int64))
-            known = words.indices.is_valid().to_numpy(zero_copy_only=False)
-            ids, lengths = pick(np.array([i for t in tokens for i in t], np.int64), each,
-                                words.indices.drop_null().to_numpy().astype(np.int64))
-            packed, sizes = pack_varints(ids)
-            rows = np.zeros(len(batch), np.int64)
-            rows[known] = lengths
-            yield pa.RecordBatch.from_pydict({"block": batch["block"], "positions": batch["positions"], "docs": batch["docs"],
-                                              "ids": binary_column(packed, starts_of(sizes)[starts_of(rows)])})
+            packets = []
+            for part, packet in zip(batch["part"].to_pylist(), batch["packet"].to_pylist()):
+                if part != last:  # the packets of a part follow one another
+                    last, known = part, {}
+                if part < PARTS:
+                    found, tokens = unpack(packet), []
+                    ends = starts_of(integers(found["sizes"])).tolist()
+                    for start, end in zip(ends, ends[1:]):
+                        word = found["words"][start:end]
+                        if word not in known:
+                            known[word] = encoding.encode_ordinary(word.decode())
+                        tokens.append(known[word])
+                    packet = pack(ids=varints([i for t in tokens for i in t]), counts=varints([len(t) for t in tokens]))
+                packets.append(packet)
+            yield pa.RecordBatch.from_pydict({"block": batch["block"], "part": batch["part"], "packet": pa.array(packets, pa.binary())})
 
     def reassemble(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        documents = block["docs"].drop_null().combine_chunks().flatten()
-        gaps, rows = flat(block["positions"].combine_chunks())
-        gaps, last = unpack_varints(gaps)
-        row = np.searchsorted(rows, last, side="right") - 1
-        place = np.cumsum(gaps)
-        first = np.flatnonzero(np.diff(row, prepend=-1))
-        place -= np.repeat(place[first] - gaps[first], np.diff(first, append=len(row)))
-        word_at = np.empty(len(row), np.int64)
-        word_at[place] = row
-        packed, spans = flat(block["ids"].combine_chunks())
-        tokens, last = unpack_varints(packed)
-        tokens, lengths = pick(tokens, np.searchsorted(last, spans), word_at)
-        ends = starts_of(lengths)[starts_of(documents.field("words").to_numpy())]
-        return pa.table({"id": documents.field("id"),
-                         "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))})
+        packets = {part: unpack(packet) for part, packet in sorted(zip(block["part"].to_pylist(), block["packet"].to_pylist()))}
+        documents = packets.pop(max(packets))
+        tokens = [np.array([], np.int64), *[integers(found["ids"]) for found in packets.values()]]
+        counts = [np.array([], np.int64), *[integers(found["counts"]) for found in packets.values()]]
+        # Words come back by part, and within a part by rank
+        place = np.empty(len(documents["parts"]), np.int64)
+        place[np.argsort(np.frombuffer(documents["parts"], np.uint8), kind="stable")] = np.arange(len(place))
+        ids, lengths = pick(np.concatenate(tokens), starts_of(np.concatenate(counts)), place[integers(documents["positions"])])
+        ends = starts_of(lengths)[starts_of(np.array(documents["counts"], np.int64))]
+        return pa.table({"id": pa.array(documents["ids"], pa.int64()),
+                         "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # A rebalanced shuffle brings equal words together, but splits what a frequent word makes too large
-    shuffled = exploded_words(texts).hint("rebalance", "word")
-    encoded = shuffled.mapInArrow(encode_words, "block long, positions binary, docs array<struct<id:long,words:int>>, ids binary")
+    # A rebalanced shuffle brings the packets of a part together, but splits parts that grow too large for a task
+    shuffled = exploded_words(texts).hint("rebalance", "part").sortWithinPartitions("part")
+    encoded = shuffled.mapInArrow(encode_words, PACKETS)
     return encoded.groupBy("block").applyInArrow(reassemble, "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 

@@ -28,7 +28,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 23
-MOST_WORDS = 1 << 20  # distinct words a task remembers
+MOST_WORDS = 1 << 19  # distinct words a task remembers
+SLICE = 512  # documents that are encoded together
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("known", "<i8"), ("ids", "<i8")])
 BLOCK = np.dtype([("start", "<i8"), ("ids", "<i8")])
 FOOTER = np.dtype([("part", "<i8"), ("number", "<i8"), ("documents", "<i8"), ("blocks", "<i8"), ("end", "S4")])
@@ -109,14 +110,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             documents.clear(), parts.clear()
             return pa.RecordBatch.from_pydict({"content": pa.array([content], pa.binary())})
 
-        for batch in batches:
+        for batch in (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE)):
             ids, counts = encoder.encode(batch["text"].to_pylist())
             listed = np.zeros(len(batch), DOCUMENT)
             listed["doc_id"] = batch["id"].fill_null(0).to_numpy()
             listed["known"] = batch["id"].is_valid().to_numpy(zero_copy_only=False)
             listed["ids"] = counts + 1
             documents.append(listed)
-            parts.append(np.insert(ids, np.cumsum(counts), end_id))
+            parts.append(np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32))
             if sum(map(len, parts)) >= FILE_IDS:
                 yield file()
                 number += 1
