@@ -8,9 +8,9 @@ and length of every block, and a footer; a block is decoded on its own, all its
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,6 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("known", "<i8"), ("ids", "<i8")])
 BLOCK = np.dtype([("start", "<i8"), ("ids", "<i8")])
 FOOTER = np.dtype([("part", "<i8"), ("number", "<i8"), ("documents", "<i8"), ("blocks", "<i8"), ("end", "S4")])
 END = b"S8B\n"
-SPACE = re.compile("[ \n]+")
 
 
 class WordEncoder:
@@ -55,8 +54,8 @@ class WordEncoder:
         """Ids of all texts one after another, and the number of ids of each text."""
         if len(self.code) > MOST_WORDS:
             self.forget()
-        cut = [SPACE.split(text) for text in texts]
-        new = [word for word in dict.fromkeys(word for words in cut for word in words) if word not in self.code]
+        cut = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self.code))
         self.code.update(zip(new, range(len(self.code), len(self.code) + len(new))))
         found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
         word_starts = starts_of(np.array([len(word) + 1 for word in new], np.int64))
@@ -64,7 +63,7 @@ class WordEncoder:
         counts = np.diff(np.searchsorted(token_starts, word_starts))
         self.ids = np.concatenate([self.ids, np.array(found.ids, np.int64)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
-        codes = np.array([self.code[word] for words in cut for word in words], np.int64)
+        codes = np.fromiter(map(self.code.__getitem__, chain.from_iterable(cut)), np.int64)
         ids, lengths = pick(self.ids, self.starts, codes)
         return ids, np.diff(starts_of(lengths)[starts_of(np.array([len(words) for words in cut], np.int64))])
 
