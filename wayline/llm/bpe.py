@@ -30,6 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD_START = re.compile(r" (?=\S)")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PARTS = 256  # packets that a block's words are dealt to
+SLICE = 1 << 19  # integers that are packed, unpacked or looked up in one go
 PACKETS = "block long, part int, packet binary"
 
 
@@ -46,11 +47,19 @@ def words_of(text: str) -> list[str]:
 
 
 def varints(values: np.ndarray) -> bytes:
-    return pack_varints(np.asarray(values, np.int64))[0].tobytes()
+    values = np.asarray(values)
+    return b"".join(pack_varints(values[at:at + SLICE].astype(np.int64))[0].tobytes() for at in range(0, len(values), SLICE))
 
 
 def integers(packed: bytes) -> np.ndarray:
-    return unpack_varints(np.frombuffer(packed, np.uint8))[0]
+    """What ``varints`` packed. Slices end where an integer does, and keep the scratch arrays small."""
+    data, at, found = np.frombuffer(packed, np.uint8), 0, [np.array([], np.int32)]
+    while at < len(data):
+        piece = data[at:at + SLICE]
+        piece = piece[:np.flatnonzero(piece[-9:] < 128)[-1] + max(0, len(piece) - 9) + 1]
+        found.append(unpack_varints(piece)[0].astype(np.int32))
+        at += len(piece)
+    return np.concatenate(found)
 
 
 def pack(**fields: object) -> bytes:
@@ -74,14 +83,14 @@ def exploded_words(docs: DataFrame) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             block = TaskContext.get().partitionId() << 32 | number
-            positions, counts, numbers = [np.array([], np.int64)], [], {}
+            positions, counts, numbers = [np.array([], np.int32)], [], {}
             for text in batch["text"]:
                 words = words_of(text.as_py())
-                positions.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64))
+                positions.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int32))
                 counts.append(len(words))
             positions, words = np.concatenate(positions), [word.encode() for word in numbers]
             order = np.argsort(-np.bincount(positions, minlength=len(words)), kind="stable")
-            rank = np.empty(len(order), np.int64)
+            rank = np.empty(len(order), np.int32)
             rank[order] = np.arange(len(order))  # small numbers for frequent words
             by_part: list[list[bytes]] = [[] for _ in range(PARTS)]
             parts = bytearray()
@@ -126,12 +135,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     def reassemble(block: pa.Table) -> pa.Table:
         packets = {part: unpack(packet) for part, packet in sorted(zip(block["part"].to_pylist(), block["packet"].to_pylist()))}
         documents = packets.pop(max(packets))
-        tokens = [np.array([], np.int64), *[integers(found["ids"]) for found in packets.values()]]
-        counts = [np.array([], np.int64), *[integers(found["counts"]) for found in packets.values()]]
+        tokens = [np.array([], np.int32), *[integers(found["ids"]) for found in packets.values()]]
+        counts = [np.array([], np.int32), *[integers(found["counts"]) for found in packets.values()]]
         # Words come back by part, and within a part by rank
         place = np.empty(len(documents["parts"]), np.int64)
         place[np.argsort(np.frombuffer(documents["parts"], np.uint8), kind="stable")] = np.arange(len(place))
-        ids, lengths = pick(np.concatenate(tokens), starts_of(np.concatenate(counts)), place[integers(documents["positions"])])
+        tokens, starts = np.concatenate(tokens), starts_of(np.concatenate(counts))
+        positions = integers(documents["positions"])
+        ids = np.concatenate([np.array([], np.int32), *[pick(tokens, starts, place[positions[at:at + SLICE]])[0]
+                                                        for at in range(0, len(positions), SLICE)]])
+        lengths = np.diff(starts)[place[positions]]
         ends = starts_of(lengths)[starts_of(np.array(documents["counts"], np.int64))]
         return pa.table({"id": pa.array(documents["ids"], pa.int64()),
                          "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
