@@ -1,5 +1,4 @@
-"""Pairing rows with a vocabulary: the collected path and the salted chunk join (used past the
-size limit) give the same grid, also for an empty vocabulary."""
+"""Pairing rows with a vocabulary: one chunk and many give the same grid, also for an empty vocabulary."""
 
 from wayline.operators import orders
 from wayline.operators.orders import _vocab_join
@@ -12,12 +11,12 @@ def _grid(df):
     return rows(df.toPandas(), cols)
 
 
-def test_both_pairing_paths_agree(spark, monkeypatch):
+def test_any_number_of_chunks_gives_the_same_grid(spark, monkeypatch):
     left = spark.createDataFrame([(u, f"x{u % 3}") for u in range(40)], "userid bigint, tag string")
     vocab = spark.createDataFrame([("country", f"c{i}") for i in range(11)] + [("continent", None)],
                                   "dimension string, category string")
     small = _vocab_join(left, vocab)
-    monkeypatch.setattr(orders, "BROADCAST_VOCAB_LIMIT", 3)
+    monkeypatch.setattr(orders, "VOCAB_CHUNK", 3)
     large = _vocab_join(left, vocab)
     assert small.count() == 40 * 12
     assert _grid(small) == _grid(large)

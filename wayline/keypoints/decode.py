@@ -9,6 +9,8 @@ tens of peaks, so a group is small), in parallel over images.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -108,43 +110,58 @@ def match_limbs(candidates: DataFrame, peaks: DataFrame) -> DataFrame:
 PEOPLE_SCHEMA = "image_id long, person int, parts array<int>, score double, count int"
 
 
+@dataclass
+class _Person:
+    """Peaks by part, the summed scores, and how often a part was set."""
+
+    parts: dict[int, int]
+    score: float
+    count: int
+
+
 def _assemble(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One image: rows are connections (limb, step, peak_a, peak_b, score) plus one row per
-    peak (step = -1, peak_a = peak id, score = peak score)."""
+    """People of one image, whose rows are its peaks (step -1, id in peak_a) and its connections.
+
+    Connections come in assembly order, the best first. The oldest person that holds an end of a
+    connection takes in every other such person without a part in common; if there is none, it
+    gets the connection's second end. An end that nobody holds starts a person, except on the last
+    two limbs, which only link people that are there.
+    """
+    is_peak = pdf["step"] < 0
+    peak_score = pdf[is_peak].set_index("peak_a")["score"].to_dict()
+    ordered = pdf[~is_peak].sort_values(["step", "score", "peak_a", "peak_b"], ascending=[True, False, True, True])
+    people: dict[int, _Person] = {}
+    holders: dict[tuple[int, int], set[int]] = defaultdict(set)  # people by (part, peak)
+    for number, (step, limb, *peaks, score) in enumerate(zip(*(ordered[c].tolist() for c in (
+            "step", "limb", "peak_a", "peak_b", "score")))):
+        ends = [*zip(LIMBS[limb], peaks)]
+        oldest, *others = sorted(set.union(*[holders[end] for end in ends])) or [None]
+        if oldest is None:
+            if step < len(ASSEMBLY_ORDER) - 2:
+                people[number] = _Person(dict(ends), score + sum(peak_score.get(peak, 0.0) for peak in peaks), len(ends))
+                for end in ends:
+                    holders[end].add(number)
+            continue
+        person = people[oldest]
+        joined = [other for other in others if person.parts.keys().isdisjoint(people[other].parts)]
+        for other in joined:
+            if person.parts.keys().isdisjoint(people[other].parts):  # not if one taken in just now has its parts
+                gone = people.pop(other)
+                person.parts.update(gone.parts)
+                person.score, person.count = person.score + gone.score, person.count + gone.count
+                for end in gone.parts.items():
+                    holders[end] = holders[end] - {other} | {oldest}
+        part, peak = ends[1]
+        if joined:
+            person.score += score
+        elif others or person.parts.get(part) != peak:
+            holders[part, person.parts.get(part, -1)].discard(oldest)
+            holders[part, peak].add(oldest)
+            person.parts[part] = peak
+            person.score, person.count = person.score + score + peak_score.get(peak, 0.0), person.count + 1
     image = int(pdf["image_id"].iloc[0])
-    pk = pdf[pdf["step"] < 0]
-    peak_score = dict(zip(pk["peak_a"].astype(int), pk["score"].astype(float)))
-    conns = pdf[pdf["step"] >= 0].sort_values(["step", "score", "peak_a", "peak_b"], ascending=[True, False, True, True])
-    people: list[dict] = []
-    for _, c in conns.iterrows():
-        step, a_id, b_id, s = int(c["step"]), int(c["peak_a"]), int(c["peak_b"]), float(c["score"])
-        pa, pb = LIMBS[int(c["limb"])]
-        found = [p for p in people if p["parts"][pa] == a_id or p["parts"][pb] == b_id][:2]
-        if len(found) == 1:
-            p = found[0]
-            if p["parts"][pb] != b_id:
-                p["parts"][pb] = b_id
-                p["count"] += 1
-                p["score"] += peak_score.get(b_id, 0.0) + s
-        elif len(found) == 2:
-            p1, p2 = found
-            overlap = any(x is not None and y is not None for x, y in zip(p1["parts"], p2["parts"]))
-            if not overlap:
-                p1["parts"] = [x if x is not None else y for x, y in zip(p1["parts"], p2["parts"])]
-                p1["count"] += p2["count"]
-                p1["score"] += p2["score"] + s
-                people.remove(p2)
-            else:
-                p1["parts"][pb] = b_id
-                p1["count"] += 1
-                p1["score"] += peak_score.get(b_id, 0.0) + s
-        elif step < len(ASSEMBLY_ORDER) - 2:
-            parts = [None] * 18
-            parts[pa], parts[pb] = a_id, b_id
-            people.append({"parts": parts, "count": 2,
-                           "score": peak_score.get(a_id, 0.0) + peak_score.get(b_id, 0.0) + s})
-    rows = [(image, i, p["parts"], p["score"], p["count"]) for i, p in enumerate(people)]
-    return pd.DataFrame(rows, columns=["image_id", "person", "parts", "score", "count"])
+    return pd.DataFrame([(image, i, [p.parts.get(part) for part in range(18)], p.score, p.count)
+                         for i, p in enumerate(people.values())], columns=["image_id", "person", "parts", "score", "count"])
 
 
 def assemble_people(matched: DataFrame, peaks: DataFrame, prune: bool = True) -> DataFrame:

@@ -9,7 +9,6 @@ from ..functions.ranking import global_index
 from .skeleton import OKS_SIGMAS
 
 THRESHOLDS = tuple(round(0.5 + 0.05 * i, 2) for i in range(10))
-MAX_DETECTIONS = 20
 AREA_RANGES = (("all", 0.0, 1e10), ("medium", 32.0 ** 2, 96.0 ** 2), ("large", 96.0 ** 2, 1e10))
 
 
@@ -56,16 +55,18 @@ def _in_range(area: Column) -> Column:
     return area.between(F.col("rg.lo"), F.col("rg.hi") - 1e-9)
 
 
-def match_detections_by_range(det: DataFrame, ann: DataFrame, ranges=AREA_RANGES) -> DataFrame:
-    """Greedy per-image matching at each OKS threshold: detections in score order (top 20)
-    take the unmatched truth with the highest OKS at or above the threshold. The matching
+def match_detections_by_range(det: DataFrame, ann: DataFrame, ranges=AREA_RANGES, most: int | None = None) -> DataFrame:
+    """Greedy per-image matching at each OKS threshold: detections in score order (all,
+    or an image's ``most`` best) take the unmatched truth with the highest OKS at or above the threshold. The matching
     does not depend on the area range, so it runs once; then, per range, truths whose area
     is outside [lo, hi) are ignored, and so are detections matched to them (unmatched
     detections count only in a range starting at 0).
 
     Returns (range, threshold, image_id, det_rank, score, tp) for the detections that count.
     """
-    top = ranked_detections(det).filter(F.col("det_rank") <= MAX_DETECTIONS)
+    top = ranked_detections(det)
+    if most is not None:
+        top = top.filter(F.col("det_rank") <= most)
     truths = scorable_truths(ann)
     sims = keypoint_similarity(det, ann).join(truths.select("ann_id", "area"), "ann_id")
     cand = sims.select("image_id", "det_rank", F.struct("oks", "ann_id", "area").alias("c"))

@@ -11,7 +11,7 @@ from ..functions.stats import count_when, count_when_zero
 DESTINATIONS = ("city", "country", "continent")
 # Vocabularies up to this many entries are collected and exploded on each row; larger
 # ones are paired by a salted, chunked equi-join over VOCAB_SALTS salts.
-BROADCAST_VOCAB_LIMIT = 20000
+VOCAB_CHUNK = 20000
 VOCAB_SALTS = 64
 
 
@@ -58,26 +58,13 @@ def premium_destination_ratios(od: DataFrame) -> DataFrame:
 def _vocab_join(left: DataFrame, vocab: DataFrame) -> DataFrame:
     """Pair every row of ``left`` with every vocabulary entry (the zero cells of a histogram).
 
-    A vocabulary of at most ``BROADCAST_VOCAB_LIMIT`` entries (category names) is collected
-    once and exploded from literal arrays on each row of ``left``: no join and no shuffle.
-    A larger one is never collected: it is hashed into chunks of about that size, the rows of
-    ``left`` are spread over ``VOCAB_SALTS`` salts and repeated once per chunk, each chunk is
-    repeated once per salt, and the two sides meet in an equi-join on (chunk, salt), so every
-    task holds one chunk and one slice of the rows.
+    The vocabulary is hashed into chunks of about ``VOCAB_CHUNK`` entries. The rows of ``left`` are
+    spread over ``VOCAB_SALTS`` salts and repeated once per chunk, each chunk is repeated once per
+    salt, and the two sides meet in an equi-join on (chunk, salt), so every task holds one chunk and
+    one slice of the rows. Spark broadcasts a vocabulary that it finds small.
     """
     cols = vocab.columns
-    n = vocab.count()
-    if n <= BROADCAST_VOCAB_LIMIT:
-        entries = vocab.collect()
-        if not entries:
-            return left.select("*", *[F.lit(None).cast(vocab.schema[c].dataType).alias(c) for c in cols]).filter(
-                F.lit(False))
-        idx = F.explode(F.sequence(F.lit(1), F.lit(len(entries))))
-        paired = left.select("*", idx.alias("_vi"))
-        return paired.select(*left.columns, *[
-            F.element_at(F.lit([r[c] for r in entries]).cast(f"array<{vocab.schema[c].dataType.simpleString()}>"),
-                         F.col("_vi")).alias(c) for c in cols])
-    chunks = -(-n // BROADCAST_VOCAB_LIMIT)
+    chunks = vocab.count() // VOCAB_CHUNK + 1
     rows = (left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(VOCAB_SALTS)))
             .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
     parts = (vocab.withColumn("_chunk", F.pmod(F.xxhash64(*cols), F.lit(chunks)))
@@ -89,7 +76,7 @@ def destination_histogram(od: DataFrame, dims=("country", "continent")) -> DataF
     """Long form (user, dimension, category): orders per category seen anywhere in the table.
 
     Categories are compared exactly as stored. The sparse counts come from one aggregate;
-    the zero rows come from pairing the distinct users with the (small, size-checked)
+    the zero rows come from pairing the distinct users with the
     category vocabulary.
     """
     tagged = od.select("userid", F.explode(F.array(*[
