@@ -14,6 +14,7 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
 CHUNK_ROWS = 50_000  # rows that are put in order in one task
+SALTS = 64           # parts that a source's rows meet its plan in
 SEED = 29
 
 
@@ -67,7 +68,9 @@ def mix(docs: DataFrame, size: Column, source_col: str = "source", id_col: str =
              .join(sizes.select(named.alias("name"), F.ceil(F.col("rows") / CHUNK_ROWS).alias("chunks")), "name")
              .withColumn("expected", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
 
-    dealt = rows.join(plans, "name").withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("chunks")))
+    part = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(SALTS))
+    salted = plans.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn("part", part).join(salted, ["name", "part"]).withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("chunks")))
     held = dealt.groupBy("name", "chunk").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.partitionBy("name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = held.select("name", "chunk", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
