@@ -32,14 +32,14 @@ def auc_table(spark: SparkSession, scored: DataFrame, label: str = "label", scor
 
 def precision_recall_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction",
                         positive: float = 1.0) -> DataFrame:
-    """Binary confusion counts, precision, recall and F1 for one positive class."""
+    """Binary confusion counts, precision, recall and F1 for one positive class; a ratio over 0 is NULL."""
     y, p = F.col(label) == positive, F.col(prediction) == positive
     c = scored.agg(count_when_zero(y & p).alias("tp"), count_when_zero(~y & p).alias("fp"),
                    count_when_zero(y & ~p).alias("fn"), count_when_zero(~y & ~p).alias("tn"))
     prec = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))
     rec = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double"))
     return c.select("*", prec.alias("precision"), rec.alias("recall"),
-                    F.try_divide(2 * prec * rec, prec + rec).alias("f1"))
+                    F.try_divide(2.0 * F.col("tp"), (2 * F.col("tp") + F.col("fp") + F.col("fn")).cast("double")).alias("f1"))
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.ordered import ORDERS
 from ..operators import actions as A
 from ..operators import comments as C
 from ..operators import encode as En
@@ -15,10 +16,12 @@ from ..operators import episodes as E
 from ..operators import orders as O
 from ..operators import scopes as Sc
 from ..operators import sequences as Sq
+from ..operators.order_windows import actions_around_premium_orders as actions_around_orders
 from ..session import scratch_path
 from ..sources import manifest as M
 from ..sources import profiles as P
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
+from ..streaming.action_profile import profile_of_arrivals
 
 
 def _ev(spark, base):
@@ -127,6 +130,22 @@ def tag_stats(spark: SparkSession, base: str) -> DataFrame:
     return C.tag_stats(_cm(spark, base))
 
 
+def order_lookback_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and order type, the orders within 1 to 90 days of the latest order."""
+    return A.lookback_counts(_od(spark, base), spec=ORDERS).withColumnRenamed("actions", "orders")
+
+
+def actions_around_premium_orders(spark: SparkSession, base: str) -> DataFrame:
+    """What users did in the app within an hour, a day and a week of each premium order."""
+    return actions_around_orders(_ev(spark, base), _od(spark, base))
+
+
+def incremental_action_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Action counts and latest times per user and type, kept up to date as action files arrive."""
+    source = table_path(base, "app_actions") + "*"  # a stream reads a single file only by a glob
+    return profile_of_arrivals(spark, source, scratch_path(spark, "action_profile"))
+
+
 # --- scopes -------------------------------------------------------------------------
 def events_after_last_order(spark: SparkSession, base: str) -> DataFrame:
     return Sc.events_after_last_order(_ev(spark, base), _od(spark, base))
@@ -267,6 +286,14 @@ def pose_sample_index(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select("ann_id", "image_id", "others", "split", "key")
 
 
+def pose_image_samples(spark: SparkSession, base: str) -> DataFrame:
+    """One training sample per image, stored partitioned by split and read back."""
+    from ..keypoints import selection
+    path = scratch_path(spark, "pose_image_samples")
+    selection.write_samples(selection.image_samples(_ann(spark, base), _img(spark, base)), path)
+    return spark.read.parquet(path).select("image_id", "ann_id", "others", "split", "key")
+
+
 def remap_skeleton(spark: SparkSession, base: str) -> DataFrame:
     from ..keypoints import geometry
     return geometry.remap_skeleton(_ann(spark, base))
@@ -313,6 +340,27 @@ def scale_pyramid(spark: SparkSession, base: str) -> DataFrame:
     return geometry.scale_pyramid(_img(spark, base))
 
 
+def fuse_scales(spark: SparkSession, base: str) -> DataFrame:
+    """A model's maps averaged over the input scales of each image, ready for peak finding."""
+    from ..keypoints import fusion
+    return fusion.fuse_scales(read_table(spark, base, "scaled_maps"), _img(spark, base))
+
+
+def masked_loss(spark: SparkSession, base: str) -> DataFrame:
+    """Masked squared error of a model's maps against the training targets."""
+    from ..keypoints import stored_maps
+    return stored_maps.masked_loss(read_table(spark, base, "predicted_maps"), read_table(spark, base, "stored_tensors"))
+
+
+def compare_tensors(spark: SparkSession, base: str) -> DataFrame:
+    """Comparison of two builds of the training samples, written as a tab-separated table and read back."""
+    from ..keypoints import stored_maps
+    from ..sources.reports import write_report
+    found, path = stored_maps.compare_tensors(read_table(spark, base, "stored_tensors")), scratch_path(spark, "comparison")
+    write_report(found, path, sep="\t")
+    return spark.read.schema(found.schema).option("header", True).option("sep", "\t").csv(path)
+
+
 def smooth_maps(spark: SparkSession, base: str) -> DataFrame:
     from ..keypoints import maps
     return maps.smooth_maps(read_table(spark, base, "score_maps"), _img(spark, base))
@@ -444,6 +492,12 @@ def premium_history_auc(spark: SparkSession, base: str) -> DataFrame:
     return scoring.premium_share_auc(spark, read_table(spark, base, "user_spine"), _od(spark, base))
 
 
+def precision_recall_f1(spark: SparkSession, base: str) -> DataFrame:
+    """How well a history of mostly premium orders predicts a premium purchase."""
+    from . import scoring
+    return scoring.premium_share_hits(read_table(spark, base, "user_spine"), _od(spark, base))
+
+
 def _emb(spark, base):
     from ..models import linear
     return linear.embedding_rows(read_table(spark, base, "embeddings"))

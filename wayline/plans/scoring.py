@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import boosting as Bo
-from ..models.metrics import roc_auc
+from ..models.metrics import auc_table, precision_recall_f1, roc_auc
 from ..session import scratch_path
 from ..sources.tables import BEHAVIOUR_TABLES, read_tables
 from .matrices import scoring_matrix
@@ -68,11 +68,23 @@ def holdout_auc(spark: SparkSession, base: str, preset: Bo.Preset = Bo.SHALLOW,
     return roc_auc(scored, "label", "score")
 
 
-def premium_share_auc(spark: SparkSession, spine: DataFrame, od: DataFrame) -> DataFrame:
-    """AUC of the train label against each train user's share of premium orders (0 without
-    orders): a sanity metric of the label. One row: auc, n_pos, n_neg."""
-    from ..models.metrics import auc_table
+def premium_share_scores(spine: DataFrame, od: DataFrame) -> DataFrame:
+    """(label, score) of every labelled train user; the score is the user's share of premium
+    orders, 0 without orders."""
     share = od.groupBy("userid").agg(F.avg((F.col("orderType") == 1).cast("double")).alias("_s"))
-    s = spine.filter((F.col("split") == "train") & F.col("orderType").isNotNull()).join(share, "userid", "left").select(
+    train = spine.filter((F.col("split") == "train") & F.col("orderType").isNotNull())
+    return train.join(share, "userid", "left").select(
         F.col("orderType").cast("double").alias("label"), F.coalesce(F.col("_s"), F.lit(0.0)).alias("score"))
-    return auc_table(spark, s)
+
+
+def premium_share_auc(spark: SparkSession, spine: DataFrame, od: DataFrame) -> DataFrame:
+    """AUC of the train label against each train user's share of premium orders: a sanity metric
+    of the label. One row: auc, n_pos, n_neg."""
+    return auc_table(spark, premium_share_scores(spine, od))
+
+
+def premium_share_hits(spine: DataFrame, od: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of calling a user a buyer when at least
+    ``threshold`` of their orders were premium."""
+    scored = premium_share_scores(spine, od).withColumn("prediction", (F.col("score") >= threshold).cast("double"))
+    return precision_recall_f1(scored)

@@ -35,6 +35,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "keypoint_detections": _schema(("image_id", L), ("category_id", I), ("keypoints", T.ArrayType(I)),
                                    ("score", D)),
     "score_maps": _schema(("image_id", L), ("channel", I), ("y", I), ("x", I), ("value", T.FloatType())),
+    "scaled_maps": _schema(("image_id", L), ("factor", D), ("channel", I), ("y", I), ("x", I), ("value", T.FloatType())),
+    "stored_tensors": _schema(("sample_id", L), ("build", S), ("plane", S), ("channel", I), ("y", I),
+                              ("cells", T.ArrayType(T.FloatType()))),
+    "predicted_maps": _schema(("sample_id", L), ("stage", I), ("channel", I), ("y", I),
+                              ("cells", T.ArrayType(T.FloatType()))),
     "face_manifest": _schema(("line", S)),
     "embeddings": _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I)),
 }

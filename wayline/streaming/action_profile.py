@@ -80,3 +80,20 @@ def current_profile(spark: SparkSession, changelog: str, spec: EventSpec = ACTIO
     newest = F.max_by(F.struct(*value_cols), F.col("batch_id"))
     return log.groupBy(spec.key).agg(newest.alias("_p")).select(spec.key, *[F.col(f"_p.{c}").alias(c)
                                                                             for c in value_cols])
+
+
+def by_type(profile: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:
+    """The profile with one row per user and action type that the user has."""
+    kinds = F.array(*[F.struct(F.lit(k).alias(spec.kind), F.col(f"type_{k}_count").alias("actions"),
+                               F.col(f"type_{k}_last_time").alias("last_time")) for k in spec.domain])
+    return profile.select(spec.key, F.inline(kinds)).filter(F.col("actions").isNotNull())
+
+
+def profile_of_arrivals(spark: SparkSession, source: str, work: str) -> DataFrame:
+    """Take in the action files under ``source`` that ``work`` has not seen yet and return the profile by type.
+
+    ``work`` keeps the progress and the changelog, so a stopped job goes on where it was.
+    """
+    changelog = os.path.join(work, "changelog")
+    start_profile_stream(spark, source, changelog, os.path.join(work, "progress")).awaitTermination()
+    return by_type(current_profile(spark, changelog))
