@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
-CHUNK_ROWS = 50_000  # rows that are put in order in one task
+CHUNK_ROWS = 5_000   # rows that are put in order in one task
 SALTS = 64           # parts that a source's rows meet its plan in
 SEED = 29
 
