@@ -28,11 +28,11 @@ SENTINEL = -1.0e9
 class Preset:
     """Tree settings: depth, learning rate, row sampling, rounds to try, folds, seed."""
 
-    max_depth: int = 4
-    step_size: float = 0.05
+    max_depth: int = 2
+    step_size: float = 0.1
     subsampling: float = 0.7
     min_per_node: int = 20
-    rounds: tuple = (20, 40)
+    rounds: tuple = tuple(range(5, 41, 5))
     folds: int = 3
     seed: int = 1024
 

@@ -145,7 +145,7 @@ def extended_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
 
 
 def scoring_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
-    """A focused matrix for the purchase model (about sixty columns): order history and
+    """A focused matrix for the purchase model (about sixty columns and the encoded profile): order history and
     destinations, ratings and comment value, type counts and shares, funnel ratios, type
     recency, gap statistics and the latest action and order types. Narrow on purpose: with
     a few thousand labelled users, hundreds of weak columns cost accuracy and time."""
@@ -154,7 +154,7 @@ def scoring_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     shares = B.widen(A.type_shares(ev), ["actionType"], [(k,) for k in T], ["person_pct"],
                      lambda lab, v: f"type_{lab[0]}_person_pct")
     late = ev.groupBy("userid").agg(F.avg(F.col("actionType").isin(7, 8).cast("double")).alias("late_funnel_share"))
-    parts = {"history": B.history_block(od), "ratings": B.rating_block(cm), "comment_value": C.comment_value(cm),
+    parts = {"history": B.history_block(od), "profile": B.profile_block(clean_profiles(t["user_profiles"])), "ratings": B.rating_block(cm), "comment_value": C.comment_value(cm),
              "type_counts": A.type_counts(ev), "shares": shares, "late_funnel": late, "funnel": A.funnel_ratios(ev), "recency": rec,
              "gaps": Sq.gap_stats(ev), "latest": A.latest_values(ev, od)}
     return B.join_blocks(spine_of(t), _store(parts, store))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -58,14 +59,20 @@ def run_scoring(spark: SparkSession, base: str, out_dir: str, preset: Bo.Preset
     return ScoringRun(read_back, rounds, imp, best)
 
 
-def holdout_auc(spark: SparkSession, base: str, preset: Bo.Preset = Bo.SHALLOW, rounds: int = 40) -> float | None:
-    """AUC on a held-out fifth of the train users of a model fitted on the other four fifths."""
+def holdout_aucs(spark: SparkSession, base: str, preset: Bo.Preset = Bo.SHALLOW, parts: int = 5) -> list[float | None]:
+    """AUC on each of ``parts`` parts of the train users, of a model fitted on the others."""
     data, names = prepared_matrix(spark, base)
-    train = Bo.fold_column(labelled_train(data), 5, preset.seed)
-    model = Bo.fit(train.filter(F.col("fold") != 0), names, rounds, preset)
-    held = train.filter(F.col("fold") == 0)
-    scored = Bo.score(model, held, name="score").join(held.select("userid", "label"), "userid")
-    return roc_auc(scored, "label", "score")
+    train = Bo.fold_column(labelled_train(data), parts, preset.seed)
+
+    def held_out(part: int) -> float | None:
+        model = Bo.fit(train.filter(F.col("fold") != part), names, max(preset.rounds), preset)
+        held = train.filter(F.col("fold") == part)
+        return roc_auc(Bo.score(model, held, key="label", name="score"))
+
+    with ThreadPoolExecutor(parts) as pool:
+        found = list(pool.map(held_out, range(parts)))
+    data.unpersist()
+    return found
 
 
 def premium_share_scores(spine: DataFrame, od: DataFrame) -> DataFrame:
