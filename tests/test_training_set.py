@@ -74,10 +74,13 @@ def test_mask_cells_match_a_scan_of_every_cell(spark):
     assert want and got == want
 
 
-def test_batched_targets_cover_full_batches(spark, sf001):
+def test_batched_targets_cover_every_sample_in_full_batches_and_a_rest(spark, sf001):
     t = jobs.pose_training_targets(spark, sf001)
     per_epoch = t.groupBy("epoch", "batch_id").agg(F.countDistinct("key").alias("n")).collect()
-    assert per_epoch and all(r["n"] == 10 for r in per_epoch)
+    samples = jobs.pose_training_samples(spark, sf001).filter("split = 'train'").count()
+    for epoch in (0, 1):
+        sizes = [n for _, n in sorted((r["batch_id"], r["n"]) for r in per_epoch if r["epoch"] == epoch)]
+        assert sum(sizes) == samples and all(n == 10 for n in sizes[:-1]) and 0 < sizes[-1] <= 10
     assert t.filter((F.col("channel") < 0) | (F.col("channel") > 56)).count() == 0
     assert t.filter((F.col("branch") == "heat") != (F.col("channel") >= 38)).count() == 0
     assert t.filter((F.col("y") < 0) | (F.col("y") >= TARGET_SIZE) | (F.col("x") < 0) | (F.col("x") >= TARGET_SIZE)).count() == 0

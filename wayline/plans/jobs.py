@@ -332,7 +332,8 @@ def training_targets(spark: SparkSession, base: str) -> DataFrame:
     from ..keypoints import masks, targets
     ann, img = _ann(spark, base), _img(spark, base)
     good, _ = masks.merge_masks(read_table(spark, base, "mask_cells"))
-    return targets.training_targets(targets.joint_heatmaps(ann, img), targets.limb_fields(ann, img), good)
+    return targets.training_targets(targets.joint_heatmaps(ann, img), targets.limb_fields(ann, img), good,
+                                    grid=targets.grid_size(img))
 
 
 def scale_pyramid(spark: SparkSession, base: str) -> DataFrame:
