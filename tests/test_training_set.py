@@ -75,7 +75,7 @@ def test_mask_cells_match_a_scan_of_every_cell(spark):
 
 
 def test_batched_targets_cover_every_sample_in_full_batches_and_a_rest(spark, sf001):
-    t = jobs.pose_training_targets(spark, sf001)
+    t = jobs.pose_training_targets(spark, sf001).cache()
     per_epoch = t.groupBy("epoch", "batch_id").agg(F.countDistinct("key").alias("n")).collect()
     samples = jobs.pose_training_samples(spark, sf001).filter("split = 'train'").count()
     for epoch in (0, 1):
