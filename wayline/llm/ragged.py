@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -10,6 +12,13 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def slices_of(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive rows, about ``most`` in size together; a larger row may end a slice."""
+    cuts = np.flatnonzero(np.diff(starts_of(sizes)[:-1] // most)) + 1
+    bounds = [0, *cuts.tolist(), len(sizes)]
+    return (slice(low, high) for low, high in zip(bounds, bounds[1:]) if high > low)
+
+
 def pick(values: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of the given runs one after another, and each run's length."""
     lengths = starts[runs + 1] - starts[runs]
