@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
 An n-gram counts as present or absent in a text. Its weight is scaled by the naive Bayes log-count
-ratio, how much more often toxic documents hold it than others, which is counted over all labelled
-texts. The classifier itself, a logistic regression, is fitted on a bounded sample of them.
+ratio, how much more often toxic documents hold it than others. Both the ratios and the classifier, a
+logistic regression, are learned from bounded samples of the labelled texts.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ SIZES = (3, 4, 5)        # characters in an n-gram
 BUCKET_BITS = 20         # n-grams are hashed to so many bits
 FEATURES = 5000          # n-gram buckets that tell the classes apart best
 LEAST_DOCUMENTS = 3      # that a bucket must occur in
+COUNTED_PER_CLASS = 20_000  # labelled documents of each class that the ratios are counted over
 SAMPLE_PER_CLASS = 1500  # labelled documents of each class that the weights are fitted on
 THRESHOLD = 0.7
 
@@ -49,11 +50,11 @@ def new_slots() -> np.ndarray:
 
 
 def count_ratios(texts: DataFrame, features: int = FEATURES) -> pd.DataFrame:
-    """``(bucket, ratio)`` of the most telling n-gram buckets over all rows of ``(text, toxic)``."""
+    """``(bucket, ratio)`` of the most telling n-gram buckets over all rows of ``(text, label)``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, seen, documents = new_slots(), np.zeros((2, 1 << BUCKET_BITS), np.int64), [0, 0]
         for batch in batches:
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            for text, toxic in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 seen[toxic, ngram_buckets(text, slots)] += 1
                 documents[toxic] += 1
         used = np.flatnonzero(seen.any(0))
@@ -103,12 +104,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, steps: int = 300, penalty: float = 1e-4) -> ToxicityModel:
     """Fit on ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``; rows with another label than 0 or 1 do not count.
 
-    A text's features are scaled to length one. Without labels of both kinds, all texts get the
-    share of toxic labels as score, or one half without any.
+    Up to ``COUNTED_PER_CLASS`` documents of each class are read, and the classifier is fitted on up to
+    ``SAMPLE_PER_CLASS`` of them. A document with both labels counts as toxic. A text's features are
+    scaled to length one. Without labels of both kinds, all texts get the share of toxic labels as
+    score, or one half without any.
     """
-    labels = labels.filter("toxic IN (0, 1)").dropDuplicates(["doc_id"])
-    texts = docs.join(labels, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    ratios = count_ratios(texts)
+    ratios = count_ratios(labelled_sample(docs, labels, "toxic", COUNTED_PER_CLASS).select("text", "label"))
     buckets = ratios["bucket"].to_numpy(np.int64)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, steps: int = 300, penalty: float = 1
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents; the labels of a third of the ids, chosen by checksum, are held out from learning."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = fit(docs, spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
