@@ -10,25 +10,23 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ..session import cut_lineage, scratch_path
 from . import simple8b
 from .blob_files import read_blobs, write_blobs
-from .ragged import pick, starts_of
+from .ragged import starts_of
+from .word_encoder import WordEncoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 23
-MOST_WORDS = 1 << 19  # distinct words a task remembers
 SLICE = 512  # documents that are encoded together
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("known", "<i8"), ("ids", "<i8")])
 BLOCK = np.dtype([("start", "<i8"), ("ids", "<i8")])
@@ -36,38 +34,6 @@ FOOTER = np.dtype([("part", "<i8"), ("number", "<i8"), ("documents", "<i8"), ("b
 END = b"S8B\n"
 
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once, for tokenizers that drop white space.
-
-    New words are encoded together in one text; the tokens' offsets tell them apart again.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.forget()
-
-    def forget(self) -> None:
-        self.code: dict[str, int] = {}
-        self.ids, self.starts = np.array([], np.int64), np.array([0], np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after another, and the number of ids of each text."""
-        if len(self.code) > MOST_WORDS:
-            self.forget()
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(cut)).difference(self.code))
-        self.code.update(zip(new, range(len(self.code), len(self.code) + len(new))))
-        found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        word_starts = starts_of(np.array([len(word) + 1 for word in new], np.int64))
-        token_starts = np.array([start for start, _ in found.offsets], np.int64)
-        counts = np.diff(np.searchsorted(token_starts, word_starts))
-        self.ids = np.concatenate([self.ids, np.array(found.ids, np.int64)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
-        codes = np.fromiter(map(self.code.__getitem__, chain.from_iterable(cut)), np.int64)
-        ids, lengths = pick(self.ids, self.starts, codes)
-        return ids, np.diff(starts_of(lengths)[starts_of(np.array([len(words) for words in cut], np.int64))])
-
-
 def file_bytes(part: int, number: int, documents: np.ndarray, ids: np.ndarray) -> bytes:
     """A file with the given documents; ``part`` and ``number`` order it among the others."""
     packed = [simple8b.encode(ids[at:at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
@@ -101,7 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             .repartitionByRange("id").sortWithinPartitions("id"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(tokenizer))
+        encoder = WordEncoder(tokenizer)
         part, number, documents, parts = TaskContext.get().partitionId(), 0, [], []
 
         def file() -> pa.RecordBatch:
@@ -110,7 +76,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_pydict({"content": pa.array([content], pa.binary())})
 
         for batch in (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE)):
-            ids, counts = encoder.encode(batch["text"].to_pylist())
+            ids, counts = encoder.encode(batch["text"])
             listed = np.zeros(len(batch), DOCUMENT)
             listed["doc_id"] = batch["id"].fill_null(0).to_numpy()
             listed["known"] = batch["id"].is_valid().to_numpy(zero_copy_only=False)
