@@ -87,3 +87,16 @@ def test_lattice_groups(spark):
     assert {i: r.component_id for i, r in found.items()} == expected
     assert all(r.n_links == sum(i in pair for pair in linked) and r.kept == (expected[i] == i) for i, r in found.items())
     assert near_vectors(frame.limit(0)).count() == 0
+
+
+def test_one_id_with_different_texts(spark):
+    river, court = (" ".join(f"{word}{n}" for n in range(60)) for word in ("river", "court"))
+    rows = [(7, river, ""), (7, court, ""), (9, court, ""), (9, river, "x"), (9, "something else entirely", "")]
+    kept = keep_first_of_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(7, river), (7, court), (9, "something else entirely")])
+
+
+def test_unusable_vector_beside_a_usable_one(spark):
+    rows = [(1, [1.0] * 8, 0), (1, None, 0), (2, [1.0] * 8, 0)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links) for r in found) == [(1, 0), (1, 1), (2, 1)]

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import zlib
 
 import zstandard
 
@@ -12,8 +13,8 @@ from wayline.llm.blob_files import read_blobs
 def test_shards_hold_every_row_once(spark, tmp_path):
     rows = [(i, f"text {i}" * (i % 7), i) for i in range(500)] + [(None, None, 1), (3, "text 3" * 3, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard long")
-    sharding.write_shards(docs, f"{tmp_path}/shards", shards=4, bucket_bytes=2000)
-    read = sharding.read_shards(spark, f"{tmp_path}/shards").collect()
+    schema = sharding.write_shards(docs, f"{tmp_path}/shards", shards=4, bucket_bytes=2000)
+    read = sharding.read_shards(spark, f"{tmp_path}/shards", schema).collect()
     key = lambda r: (r[0] is None, r[0] or 0, r[1] or "")
     assert sorted([tuple(r.doc) for r in read], key=key) == sorted(rows, key=key)
     for shard in range(4):
@@ -51,3 +52,23 @@ def test_archives_round_trip(spark, tmp_path):
         assert headers["WARC-Record-ID"] == f"<urn:page:{page_id}>" and block == bytes(read[page_id].payload or b"")
     with zstandard.ZstdDecompressor().stream_reader(next(iter(files.values())), read_across_frames=True) as whole:
         assert whole.read().startswith(b"WARC/1.1\r\n")
+
+
+def test_shards_of_all_documents(spark, tmp_path):
+    schema = "doc_id long, text string"
+    rows = [(i, "é" * (i % 9)) for i in range(300)] + [(None, f"no id {i}") for i in range(60)] + [(400, None)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/a/documents.parquet")
+    found = sharding.shuffled_shards(spark, f"{tmp_path}/a").collect()
+    expected = sorted((i or -1, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in rows)
+    assert sorted((r.doc_id or -1, r.size, r.text_crc32) for r in found) == expected
+    assert all(r.grown_shard in (r.shard, 24) for r in found) and any(r.grown_shard == 24 for r in found)
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/b/documents.parquet")
+    assert sharding.shuffled_shards(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    rows = [(None, "u", "same"), (None, "v", "own"), (7, "w", "same")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/w")
+    read = warc.read_archives(spark, f"{tmp_path}/w").collect()
+    assert {(r.page_id, r.url, r.record_type, r.refers_to) for r in read} == {
+        (None, "u", "revisit", 7), (None, "v", "response", None), (7, "w", "response", None)}

@@ -140,8 +140,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int
     number = F.col("embedding")
     whole = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("embedding"), F.col(label_col).alias("label"))
-    usable = rows.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & whole
-                         & F.exists(number, lambda x: x != 0))
+    comparable = F.coalesce(F.col("id").isNotNull() & F.col("label").isNotNull() & whole & F.exists(number, lambda x: x != 0), F.lit(False))
+    usable = rows.filter(comparable)
     distinct = usable.groupBy("label", "embedding").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     coded = cut_lineage(with_cells(distinct.withColumn("dim", F.size("embedding")), tables, probes))
 
@@ -160,8 +160,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int
              .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
     linked = usable.join(named, ["label", "embedding"]).select("id", "n_links", "component_id")
-    alone = rows.join(linked.select("id").distinct(), "id", "left_anti")
-    alone = alone.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    alone = rows.filter(~comparable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return linked.union(alone).select(F.col("id").alias(id_col), "n_links", "component_id",
                                       F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 

@@ -11,9 +11,12 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -85,12 +88,24 @@ def scan(texts: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, .
     return listed.select("blob", F.lit(rules_version(rules)).alias("version"), "found")
 
 
-def with_findings(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
-    """Add ``found`` from the ledger to every row of ``docs``: all paths to a blob get its findings."""
+def update_ledger(texts: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """Scan what the ledger stored at ``path`` does not hold yet, add it there and return the whole ledger."""
+    spark = texts.sparkSession
+    try:
+        known = spark.read.parquet(path)
+    except AnalysisException:  # the first run
+        known = None
+    scan(texts, known, rules, text_col).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def with_findings(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
+                  name: str = "found") -> DataFrame:
+    """Add the ledger's findings to every row of ``docs``, in place of a column ``name``: all paths to a blob get them."""
     known = (ledger.filter((F.col("version") == rules_version(rules)) & (F.size("found") > 0))
-             .select(F.col("blob").alias("_blob"), F.col("found").alias("found")))
-    joined = docs.withColumn("_address", blob_of(F.col(text_col))).join(known, F.col("_address") == F.col("_blob"), "left")
-    return joined.withColumn("found", F.coalesce("found", F.array().cast(known.schema["found"].dataType))).drop("_address", "_blob")
+             .select(F.col("blob").alias("_blob"), F.col("found").alias("_found")))
+    joined = docs.drop(name).withColumn("_address", blob_of(F.col(text_col))).join(known, F.col("_address") == F.col("_blob"), "left")
+    return joined.withColumn(name, F.coalesce("_found", F.array().cast(known.schema["_found"].dataType))).drop("_address", "_blob", "_found")
 
 
 def redact(text: Column, found: Column) -> Column:
@@ -103,9 +118,10 @@ def redact(text: Column, found: Column) -> Column:
 
 def redacted_documents(docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
     """All rows and columns of ``docs`` with the secrets in their texts masked and their lengths brought up to date."""
-    marked = with_findings(docs, scan(docs, text_col=text_col), text_col=text_col)
-    changed = F.size("found") > 0
-    marked = marked.withColumn(text_col, redact(F.col(text_col), F.col("found")))
+    ledger = update_ledger(docs, scratch_path(docs.sparkSession, "secret-ledger"), text_col=text_col)
+    marked = with_findings(docs, ledger, text_col=text_col, name="_secrets")
+    changed = F.size("_secrets") > 0
+    marked = marked.withColumn(text_col, redact(F.col(text_col), F.col("_secrets")))
     if length_col:
         marked = marked.withColumn(length_col, F.when(changed, F.length(text_col)).otherwise(F.col(length_col)))
     return marked.select(*docs.columns)
@@ -114,7 +130,7 @@ def redacted_documents(docs: DataFrame, text_col: str = "text", length_col: str
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents: number of findings by kind and their places in the text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    ledger = scan(docs.select("text"))
+    ledger = update_ledger(docs.select("text"), scratch_path(spark, "secret-ledger"))
     found = F.col("found")
     spans = F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.array_remove(F.transform(found, lambda s: s["kind"] != F.lit(r.kind)), True)).cast("long")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import scratch_path
 from .components import size_of
@@ -27,32 +28,39 @@ def shard_of(key: Column, shards: int, seed: int = SEED) -> Column:
     return (F.greatest(*draws) if shards > 1 else draws[0])["shard"]
 
 
+def shard_key(id_: Column, doc: Column) -> Column:
+    """What a row is dealt by: its id, or without one its whole content."""
+    return F.coalesce(id_.cast("string"), F.concat(F.lit("row "), F.xxhash64(doc)))
+
+
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, bucket_bytes: int = BUCKET_BYTES, seed: int = SEED,
-                 id_col: str = "doc_id", text_col: str = "text") -> None:
+                 id_col: str = "doc_id", text_col: str = "text") -> StructType:
     """Write all rows of ``docs`` under ``path`` as Parquet, shuffled within each of ``shards`` shards.
 
-    The files are partitioned by ``shard`` and ``bucket``; ``place`` is a row's position in its
+    Returns the schema, which ``read_shards`` needs, as an empty table leaves no file. The files are
+    partitioned by ``shard``. ``bucket`` is the group a row was shuffled in, and ``place`` is a row's position in its
     bucket, and reading a shard in the order of bucket and place gives its shuffled sequence. The
     columns of ``docs`` are kept in a struct ``doc``, so their names cannot clash. A row's size is
     its text's UTF-8 bytes plus eight; buckets hold about ``bucket_bytes``, so their number grows
     with the input. Rows whose id is NULL are spread by their whole content.
     """
-    key = F.coalesce(F.col("id").cast("string"), F.concat(F.lit("row "), F.xxhash64("doc")))
+    key = shard_key(F.col("id"), F.col("doc"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"),
                        (size_of(F.col(text_col)) + 8).alias("size"))
     total = docs.agg(F.sum(size_of(F.col(text_col)) + 8)).first()[0] or 0
     buckets = total // (shards * bucket_bytes) + 1
     scattered = (rows.withColumn("shard", shard_of(key, shards, seed))
-                 .withColumn("bucket", F.pmod(F.xxhash64(key, F.lit(seed), F.lit("bucket")), F.lit(buckets)).cast("int")))
+                 .withColumn("bucket", F.pmod(F.xxhash64("doc", F.lit(seed), F.lit("bucket")), F.lit(buckets)).cast("int")))
     shuffled = (scattered.groupBy("shard", "bucket").agg(F.collect_list(F.struct("size", "doc")).alias("rows"))
-                .select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row")))
-    (shuffled.select("shard", "bucket", "place", "row.size", "row.doc")
-     .write.partitionBy("shard", "bucket").parquet(path))
+                .select("shard", "bucket", F.posexplode(F.shuffle(F.array_sort("rows"), seed)).alias("place", "row")))
+    placed = shuffled.select("shard", "bucket", "place", "row.size", "row.doc")
+    placed.write.partitionBy("shard").parquet(path)
+    return placed.schema
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of written shards with ``slot``, their gapless position from 0 within the shard."""
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     held = rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = held.select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
@@ -62,8 +70,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to 24 shuffled shards and report where each one lies."""
     path = scratch_path(spark, "shards")
-    write_shards(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    rows = read_shards(spark, path)
+    schema = write_shards(spark.read.parquet(f"{folder}/documents.parquet"), path)
+    rows = read_shards(spark, path, schema)
     text = F.coalesce(rows["doc.text"], F.lit(""))
     return rows.select("doc.doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
-                       "shard", "slot", shard_of(F.col("doc.doc_id").cast("string"), SHARDS + 1).alias("grown_shard"))
+                       "shard", "slot", shard_of(shard_key(F.col("doc.doc_id"), F.col("doc")), SHARDS + 1).alias("grown_shard"))

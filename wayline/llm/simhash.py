@@ -96,6 +96,16 @@ def linked_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     return lists.select(F.explode(links("rows.fp", "rows.node")).alias("link")).select("link.a", "link.b")
 
 
+def fingerprint_groups(docs: DataFrame, width: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``(id, text_key, fp, group)`` of every document; ``group`` is the smallest fingerprint reachable from its own."""
+    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
+                                   simhash(F.col(text_col), width).alias("fp")))
+    nodes = cut_lineage(rows.select("fp").distinct())
+    groups = connected_components(linked_fingerprints(nodes.select(F.col("fp").alias("node"), "fp"), max_bits))
+    named = nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select("fp", F.coalesce("component", "fp").alias("group"))
+    return cut_lineage(rows.join(named, "fp"))
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row ``(id, fingerprint, component_id)`` per document.
@@ -105,24 +115,25 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     beyond their row. Documents without words share fingerprint 0 and are linked like any other.
     A NULL id is never a component id; a row that holds one gets its group's component.
     """
-    rows = cut_lineage(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), width).alias("fp")))
-    nodes = rows.groupBy("fp").agg(F.min("id").alias("node"))
-    nodes = cut_lineage(nodes)
-    groups = connected_components(linked_fingerprints(nodes.filter("node IS NOT NULL"), max_bits))
-    named = nodes.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(named, "fp").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0"))
-                                         .alias("fingerprint"), "component_id")
+    rows = fingerprint_groups(docs, width, max_bits, id_col, text_col)
+    first = rows.groupBy("group").agg(F.min("id").alias("component_id"))
+    return rows.join(first, "group").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0"))
+                                            .alias("fingerprint"), "component_id")
 
 
-def keep_first_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+def keep_first_of_group(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
     """The documents without near-duplicates of a smaller id; all columns are kept.
 
-    Rows that repeat an id count as copies of one document: one of them stays. Rows without an id
-    cannot be told apart and all stay.
+    Of each group the row with the smallest id stays. Rows that repeat an id are told apart by their
+    texts, so different texts with one id are different documents. Rows without an id all stay.
     """
-    first = near_duplicates(docs, id_col=id_col, text_col=text_col, **how).filter(F.col(id_col) == F.col("component_id"))
-    named = docs.join(first.select(id_col).distinct(), id_col, "left_semi").dropDuplicates([id_col])
-    return named.select(docs.columns).union(docs.filter(F.col(id_col).isNull()))
+    groups = fingerprint_groups(docs, width, max_bits, id_col, text_col)
+    first = (groups.filter("id IS NOT NULL").groupBy("group").agg(F.min(F.struct("id", "text_key")).alias("_first"))
+             .select(F.col("_first.id").alias("_id"), F.col("_first.text_key").alias("_key")))
+    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
+    kept = keyed.join(first, (F.col(id_col) == F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
+    return kept.dropDuplicates([id_col, "_text_key"]).select(docs.columns).union(docs.filter(F.col(id_col).isNull()))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

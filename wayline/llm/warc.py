@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from .blob_files import read_blobs, write_blobs
 
 FRAME_BYTES = 1 << 20     # records in a frame, before compression
@@ -72,13 +72,14 @@ def bundles(records: Iterator[tuple[int, bytes]], frame_bytes: int, bundle_bytes
         return content
 
     for page_id, record in records:
-        index.append((page_id, len(frames), len(buffer)))
+        if page_id is not None:
+            index.append((page_id, len(frames), len(buffer)))
         buffer += record
         if len(buffer) >= frame_bytes:
             end_frame()
             if sum(size for size, _ in sizes) >= bundle_bytes:
                 yield bundle()
-    if index:
+    if frames or buffer:
         yield bundle()
 
 
@@ -115,14 +116,15 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, frame_bytes: int
 
     Of the pages whose payloads (the html in UTF-8, empty for NULL) are equal and have at least
     ``least`` bytes, the one with the largest id is stored as response; the others become revisits
-    of it. Rows that repeat that id are responses too. ``page_id`` must not be NULL.
+    of it. Rows that repeat that id are responses too. Records without a ``page_id`` are stored but not indexed.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     addressed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     copied = (addressed.filter(F.octet_length("payload") >= least).groupBy("digest")
               .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("pages")).filter("pages > 1").drop("pages"))
+    copied = cut_lineage(copied)  # computed first, so that the join can split a payload with very many pages
     marked = addressed.join(copied, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("original") != F.col("page_id"), F.col("original"))).drop("original")
+        "refers_to", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))).drop("original")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[tuple[int, bytes]]:
@@ -146,7 +148,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def number(name: str | None) -> int | None:
-            return name and int(name.strip("<>").rpartition(":")[2])
+            found = name and name.strip("<>").rpartition(":")[2]
+            return int(found) if found and found != "None" else None
 
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
