@@ -241,6 +241,27 @@ def parse_face_manifest(spark: SparkSession, base: str) -> DataFrame:
     return M.parse_manifest(read_table(spark, base, "face_manifest"), scratch_path(spark, "face_manifest_rejects"))
 
 
+def _labelled_faces(spark, base):
+    """The valid lines of the face list with their images; lines without an image are written to a side table."""
+    from ..models import faces
+    labels, _ = M.split_manifest(read_table(spark, base, "face_manifest"))
+    found, missing = faces.labelled_images(labels, read_table(spark, base, "face_images"))
+    missing.write.parquet(scratch_path(spark, "faces-without-image"))
+    return found
+
+
+def face_network_input(spark: SparkSession, base: str) -> DataFrame:
+    """Every labelled face as the emotion network's input, with its label vector."""
+    from ..models import faces
+    return faces.network_input(_labelled_faces(spark, base))
+
+
+def emotion_classifier_training(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 on held-out faces of an emotion classifier trained on the others."""
+    from ..models import faces
+    return faces.train_classifier(_labelled_faces(spark, base))[1]
+
+
 def last_session_profile(spark: SparkSession, base: str) -> DataFrame:
     """For each user of the spine: how quickly they acted in their latest session and how much
     of it was in the booking funnel (gap statistics and type shares of the last session)."""
@@ -413,6 +434,12 @@ def pose_training_targets(spark: SparkSession, base: str) -> DataFrame:
     return training_set.batched_targets(_stored_sample_records(spark, base), epochs=2, batch_size=10, seed=42)
 
 
+def warp_images(spark: SparkSession, base: str) -> DataFrame:
+    """Image and mask of every stored sample in the 368-pixel frame, training samples augmented."""
+    from ..keypoints import warping
+    return warping.warp_images(_stored_sample_records(spark, base), read_table(spark, base, "image_pixels"))
+
+
 def epoch_batches(spark: SparkSession, base: str) -> DataFrame:
     """Two epochs of seeded batches of 10 training images."""
     from pyspark.sql import functions as F
@@ -475,6 +502,14 @@ def premium_purchase_scoring(spark: SparkSession, base: str) -> DataFrame:
     return scoring.run_scoring(spark, base, scratch_path(spark, "scoring")).predictions
 
 
+def premium_purchase_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Who buys a premium order in the last 90 days, by a model of the time before; its AUC is written to a report."""
+    from .backtest import backtest
+    found = backtest(*[read_table(spark, base, name) for name in ("user_profiles", "app_actions", "trip_orders", "order_reviews")])
+    spark.createDataFrame([(found.cutoff, found.auc)], "cutoff long, auc double").write.parquet(scratch_path(spark, "backtest-auc"))
+    return found.scores
+
+
 def cross_validate_rounds(spark: SparkSession, base: str) -> DataFrame:
     from ..models import boosting
     from . import scoring

@@ -40,7 +40,9 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("cells", T.ArrayType(T.FloatType()))),
     "predicted_maps": _schema(("sample_id", L), ("stage", I), ("channel", I), ("y", I),
                               ("cells", T.ArrayType(T.FloatType()))),
+    "image_pixels": _schema(("image_id", L), ("y", I), ("pixels", T.ArrayType(I))),
     "face_manifest": _schema(("line", S)),
+    "face_images": _schema(("path", S), ("height", I), ("width", I), ("pixels", T.ArrayType(I))),
     "embeddings": _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I)),
 }
 
