@@ -116,7 +116,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     A NULL id is never a component id; a row that holds one gets its group's component.
     """
     rows = fingerprint_groups(docs, width, max_bits, id_col, text_col)
-    first = rows.groupBy("group").agg(F.min("id").alias("component_id"))
+    # Stored first, so that the join can split a group with very many documents
+    first = cut_lineage(rows.groupBy("group").agg(F.min("id").alias("component_id")))
     return rows.join(first, "group").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0"))
                                             .alias("fingerprint"), "component_id")
 
