@@ -19,7 +19,7 @@ def test_sequence_block_stored_equals_inline(spark, sf0001):
     ev = read_table(spark, sf0001, "app_actions")
     stored = B.sequence_block(ev, store=True)
     _same(stored, B.sequence_block(ev, store=False))
-    assert len(stored.columns) == 1 + 918
+    assert len(stored.columns) == 1 + 912
     assert stored.count() == stored.select("userid").distinct().count() == ev.select("userid").distinct().count()
 
 

@@ -6,6 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from wayline.functions.ordered import ACTIONS, CountBefore, Lag, LastNonNull, prefix_scan
+from wayline.operators.actions import steps_since_type
+from wayline.operators.episodes import episodes
+from wayline.operators.sequences import gap_stats_since_type
 
 from .compare import rows
 
@@ -61,3 +64,40 @@ def test_plain_scan_matches_a_python_scan(spark):
                 marker = e["actionType"]
             sixes += e["actionType"] == 6
             prev = e
+
+
+def _by_user(ev):
+    users = {}
+    for r in sorted(ev.collect(), key=lambda r: (r["userid"], r["actionTime"], r["seq"])):
+        users.setdefault(r["userid"], []).append(r)
+    return users
+
+
+def test_episodes_match_a_python_scan(spark):
+    ev = _made_up_log(spark)
+    expected = {}
+    for events in _by_user(ev).values():
+        inside, closed, found = False, 0, {}
+        for e in events:
+            if inside or e["actionType"] == 5:
+                found[e["seq"]], inside = closed, True
+                if e["actionType"] == 6:
+                    inside, closed = False, closed + 1
+        expected |= {seq: closed - number for seq, number in found.items()}
+    for chunk, share in ((10, 1), (300, 1), (3600, 10 ** 9)):  # all users in short or long time chunks, and none
+        got = {r["seq"]: r["episode"] for r in episodes(ev, chunk=chunk, share=share).collect()}
+        assert got == expected
+
+
+def test_events_since_a_type_match_a_python_scan(spark):
+    ev = _made_up_log(spark)  # user 1 holds most rows, so their events are joined in parts
+    steps = {(r["userid"], r["actionType"]): r["steps"] for r in steps_since_type(ev).collect()}
+    gaps = {(r["userid"], r["actionType"]): (r["gap_min"], r["gap_max"]) for r in gap_stats_since_type(ev).collect()}
+    for user, events in _by_user(ev).items():
+        for kind in range(1, 10):
+            places = [i for i, e in enumerate(events) if e["actionType"] == kind]
+            assert steps.get((user, kind)) == (len(events) - 1 - places[-1] if places else None)
+            if places:
+                times = [e["actionTime"] for e in events[places[-1] + 1:]]
+                between = [b - a for a, b in zip(times, times[1:])]
+                assert gaps[user, kind] == ((min(between), max(between)) if between else (None, None))

@@ -9,7 +9,7 @@ a spill storm) when one user holds a large share of the log.
 ``prefix_scan`` therefore splits the history of each hot user (one holding more than
 ``1 / HOT_SHARE`` of all events) into time chunks of ``chunk`` seconds; every other user
 is one chunk. Chunks preserve the order because they depend on time alone. The hot-user
-list is bounded by construction (at most ``HOT_SHARE`` users) and is broadcast. The state is
+list is bounded by construction (at most ``HOT_SHARE`` users) and part of the plan. The state is
 computed inside each (user, chunk) window, and the state carried in from earlier chunks
 comes from a small per-(user, chunk) summary table whose own window only holds one row per
 chunk. The summary is joined back on (user, chunk), which is the partitioning the chunk
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 3600
 HOT_SHARE = 1000
+SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -70,27 +71,41 @@ class CountBefore:
     total: bool = False
 
 
-def hot_keys(df: DataFrame, key: str, share: int = HOT_SHARE) -> DataFrame:
-    """Keys holding more than 1/``share`` of all rows: at most ``share`` rows, so broadcastable."""
+def hot_keys(df: DataFrame, key: str, share: int = HOT_SHARE) -> list:
+    """Keys holding more than 1/``share`` of all rows, so at most ``share`` of them.
+
+    They are found once, by a job of its own; scans over rows derived from ``df`` can be given the same list.
+    """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("_n") * share > total).select(key, F.lit(True).alias("_hot"))
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("_n") * share > total)).select(key)
+    return [row[0] for row in hot.collect()]
 
 
-def with_chunks(df: DataFrame, spec: EventSpec, chunk: int, share: int = HOT_SHARE) -> DataFrame:
+def with_chunks(df: DataFrame, spec: EventSpec, chunk: int, share: int = HOT_SHARE, hot: list | None = None) -> DataFrame:
     """Add ``_chunk``: the time chunk for hot keys, a single chunk (-1) for all others."""
-    hot = F.broadcast(hot_keys(df, spec.key, share))
-    out = df.join(hot, spec.key, "left")
-    return out.withColumn("_chunk", F.when(F.col("_hot"), F.floor(F.col(spec.time) / F.lit(chunk))).otherwise(
-        F.lit(-1).cast("long"))).drop("_hot")
+    hot = hot_keys(df, spec.key, share) if hot is None else hot
+    return df.withColumn("_chunk", F.when(F.col(spec.key).isin(hot), F.floor(F.col(spec.time) / F.lit(chunk))).otherwise(
+        F.lit(-1).cast("long")))
+
+
+def join_per_key(df: DataFrame, per_key: DataFrame, spec: EventSpec, hot: list | None = None) -> DataFrame:
+    """Join events with one row per key, the events of a hot key in ``SALTS`` parts by their tie-breaker.
+
+    An aggregate by key over the result combines each part before anything is shuffled by key.
+    """
+    is_hot = F.col(spec.key).isin(hot_keys(df, spec.key) if hot is None else hot)
+    parts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salt = F.when(is_hot, F.pmod(F.xxhash64(spec.tie), F.lit(SALTS)).cast("int")).otherwise(0)
+    return df.withColumn("_salt", salt).join(per_key.withColumn("_salt", F.explode(parts)), [spec.key, "_salt"]).drop("_salt")
 
 
 def prefix_scan(df: DataFrame, steps, spec: EventSpec = ACTIONS, chunk: int = DEFAULT_CHUNK,
-                share: int = HOT_SHARE) -> DataFrame:
+                share: int = HOT_SHARE, hot: list | None = None) -> DataFrame:
     """Add one column per step with the state over strictly earlier events of the same key."""
     key, time, tie = spec.key, spec.time, spec.tie
     cols = df.columns
-    base = with_chunks(df, spec, chunk, share)
+    base = with_chunks(df, spec, chunk, share, hot)
     for i, s in enumerate(steps):
         base = base.withColumn(f"_v{i}", s.expr)
     order = [F.col(time), F.col(tie)]
@@ -145,9 +160,9 @@ def prefix_scan(df: DataFrame, steps, spec: EventSpec = ACTIONS, chunk: int = DE
     return joined.select(*out)
 
 
-def with_previous(df: DataFrame, cols, spec: EventSpec = ACTIONS, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def with_previous(df: DataFrame, cols, spec: EventSpec = ACTIONS, chunk: int = DEFAULT_CHUNK, hot: list | None = None) -> DataFrame:
     """Add ``prev_{c}`` for each column ``c``: its value at the user's previous event."""
-    return prefix_scan(df, [Lag(f"prev_{c}", F.col(c)) for c in cols], spec, chunk)
+    return prefix_scan(df, [Lag(f"prev_{c}", F.col(c)) for c in cols], spec, chunk, hot=hot)
 
 
 def newest_first_rank(df: DataFrame, k: int, spec: EventSpec = ACTIONS, by_kind: bool = False,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_index
+from .matching import box_similarity, joint_area, match_by_range
 from .skeleton import OKS_SIGMAS
 
 THRESHOLDS = tuple(round(0.5 + 0.05 * i, 2) for i in range(10))
@@ -52,50 +53,32 @@ def _ranges(ranges) -> Column:
 
 
 def _in_range(area: Column) -> Column:
-    return area.between(F.col("rg.lo"), F.col("rg.hi") - 1e-9)
+    return area.between(F.col("rg.lo"), F.col("rg.hi"))
 
 
 def match_detections_by_range(det: DataFrame, ann: DataFrame, ranges=AREA_RANGES, most: int | None = None) -> DataFrame:
-    """Greedy per-image matching at each OKS threshold: detections in score order (all,
-    or an image's ``most`` best) take the unmatched truth with the highest OKS at or above the threshold. The matching
-    does not depend on the area range, so it runs once; then, per range, truths whose area
-    is outside [lo, hi) are ignored, and so are detections matched to them (unmatched
-    detections count only in a range starting at 0).
+    """Greedy matching per image, area range and OKS threshold: detections in score order (all, or an
+    image's ``most`` best) take the free truth with the highest OKS at or above the threshold.
 
-    Returns (range, threshold, image_id, det_rank, score, tp) for the detections that count.
+    Detections matched to an ignored truth, or to none while lying outside the range, do not count.
+    Returns (range, threshold, image_id, det_rank, score, tp) for those that do.
     """
     top = ranked_detections(det)
     if most is not None:
         top = top.filter(F.col("det_rank") <= most)
-    truths = scorable_truths(ann)
-    sims = keypoint_similarity(det, ann).join(truths.select("ann_id", "area"), "ann_id")
-    cand = sims.select("image_id", "det_rank", F.struct("oks", "ann_id", "area").alias("c"))
-    cand = cand.groupBy("image_id", "det_rank").agg(F.collect_list("c").alias("cands"))
-    dets = top.select("image_id", "det_rank", "score").join(cand, ["image_id", "det_rank"], "left")
-    per_image = dets.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("det_rank", "score", "cands"))).alias("ds"))
-    per_image = per_image.select("image_id", "ds", F.explode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("threshold"))
-    empty = F.array().cast("array<struct<det_rank:int,score:double,ann_id:bigint,area:double>>")
-
-    def step(acc, d):
-        # Unmatched detections leave a NULL; it must not enter the membership test, where
-        # it would turn "not taken" into NULL for every later detection.
-        taken = F.filter(F.transform(acc, lambda a: a["ann_id"]), lambda x: x.isNotNull())
-        ok = F.filter(F.coalesce(d["cands"], F.array().cast("array<struct<oks:double,ann_id:bigint,area:double>>")),
-                      lambda c: (c["oks"] >= F.col("threshold")) & ~F.array_contains(taken, c["ann_id"]))
-        best = F.when(F.size(ok) > 0, F.array_max(ok))
-        rec = F.struct(d["det_rank"].alias("det_rank"), d["score"].alias("score"),
-                       best["ann_id"].alias("ann_id"), best["area"].alias("area"))
-        return F.concat(acc, F.array(rec))
-    matched = per_image.select("threshold", "image_id", F.explode(F.aggregate("ds", empty, step)).alias("m"))
-    m = matched.select("threshold", "image_id", "m.det_rank", "m.score", "m.ann_id", "m.area",
-                       F.explode(_ranges(ranges)).alias("rg"))
-    hit = F.col("ann_id").isNotNull()
-    counted = m.filter((~hit & (F.col("rg.lo") == 0.0)) | (hit & _in_range(F.col("area"))))
-    return counted.select(F.col("rg.name").alias("range"), "threshold", "image_id", "det_rank", "score", hit.alias("tp"))
+    crowd, labelled = F.col("iscrowd") == 1, F.col("num_keypoints") > 0
+    truths = ann.select("image_id", "ann_id", "area", "bbox", F.col("keypoints").alias("_gk"), crowd.alias("crowd"),
+                        labelled.alias("_labelled"))
+    oks = F.when(F.col("_labelled"), _oks(F.col("keypoints"), F.col("_gk"), F.col("area"))).otherwise(
+        box_similarity(F.col("keypoints"), F.col("bbox"), F.col("area")))
+    candidates = top.join(truths, "image_id").select("image_id", "det_rank", F.struct(
+        oks.alias("oks"), "ann_id", "area", (F.col("crowd") | ~F.col("_labelled")).alias("skipped"), "crowd").alias("c"))
+    found = top.select("image_id", "det_rank", "score", joint_area(F.col("keypoints")).alias("det_area"))
+    return match_by_range(found, candidates, _ranges(ranges), THRESHOLDS)
 
 
 def match_detections(det: DataFrame, ann: DataFrame, lo: float = 0.0, hi: float = 1e10) -> DataFrame:
-    """The matching for one area range [lo, hi): (threshold, image_id, det_rank, score, tp)."""
+    """The matching for one area range from lo to hi: (threshold, image_id, det_rank, score, tp)."""
     return match_detections_by_range(det, ann, (("range", lo, hi),)).drop("range")
 
 

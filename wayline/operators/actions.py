@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordered import ACTIONS, EventSpec, newest_struct
+from ..functions.ordered import ACTIONS, EventSpec, join_per_key, newest_struct
 from ..functions.stats import count_when, count_when_zero, six_stats
 from ._long import to_long
 
@@ -169,13 +169,13 @@ def steps_since_type(ev: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:
     """Long form (user, type): events newer than the user's newest event of the type.
 
     Computed as aggregates rather than a full-history rank: the newest event of each type
-    per user is found by partial aggregation, joined back to the log (AQE splits a hot
-    user's join partition), and the newer events are counted by another partial aggregate.
+    per user is found by partial aggregation, joined back to the log (a hot user in parts),
+    and the newer events are counted by another partial aggregate.
     """
     t, order = _t(spec), newest_struct(spec)
     newest = ev.groupBy(spec.key).agg(
         *[F.max(F.when(t == k, order)).alias(f"n_{k}") for k in spec.domain])
-    joined = ev.select(spec.key, order.alias("_o")).join(newest, spec.key)
+    joined = join_per_key(ev.select(spec.key, spec.tie, order.alias("_o")), newest, spec)
     wide = joined.groupBy(spec.key).agg(
         *[F.when(F.first(F.col(f"n_{k}")).isNotNull(),
                  count_when_zero(F.col("_o") > F.col(f"n_{k}"))).cast("int").alias(f"s_{k}")

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordered import ACTIONS, EventSpec, newest_first_rank, newest_struct, with_previous
+from ..functions.ordered import (ACTIONS, EventSpec, hot_keys, join_per_key, newest_first_rank, newest_struct,
+                                 with_previous)
 from ..functions.stats import array_six_stats, count_when, six_stats
 from ._long import to_long
 from .actions import with_anchor
@@ -151,12 +152,14 @@ def gap_stats_since_type(ev: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:
     A gap belongs to that suffix exactly when its earlier event is itself newer than the
     type's newest event, so one ordered scan and one aggregate serve all nine types.
     """
-    g = with_previous(ev, [spec.time, spec.tie], spec)
+    hot = hot_keys(ev, spec.key)
+    g = with_previous(ev, [spec.time, spec.tie], spec, hot=hot)
     prev = F.struct(F.col(f"prev_{spec.time}").alias("t"), F.col(f"prev_{spec.tie}").alias("s"))
     t = F.col(spec.kind)
     newest = ev.groupBy(spec.key).agg(*[F.max(F.when(t == k, newest_struct(spec))).alias(f"n_{k}") for k in spec.domain])
-    j = g.select(spec.key, (F.col(spec.time) - F.col(f"prev_{spec.time}")).cast("double").alias("_g"),
-                 F.when(F.col(f"prev_{spec.time}").isNotNull(), prev).alias("_p")).join(newest, spec.key)
+    gaps = g.select(spec.key, spec.tie, (F.col(spec.time) - F.col(f"prev_{spec.time}")).cast("double").alias("_g"),
+                 F.when(F.col(f"prev_{spec.time}").isNotNull(), prev).alias("_p"))
+    j = join_per_key(gaps, newest, spec, hot)
     aggs = []
     for k in spec.domain:
         x = F.when(F.col("_p") > F.col(f"n_{k}"), F.col("_g"))

@@ -147,8 +147,8 @@ def sequence_block(ev: DataFrame, store: bool = True) -> DataFrame:
     ev, ep = stored_scope(ev, "sequence", store)
     users = ev.select("userid").distinct()
     lne = widen(Sq.last_n_events(ev), ["rank"], [(r,) for r in range(1, 7)],
-                ["actionType", "actionTime", "type_diff", "time_diff"],
-                lambda lab, v: None if (v.endswith("diff") and lab[0] == 6) else f"last6_{v}_{lab[0]}")
+                ["actionType", "type_diff", "time_diff"],
+                lambda lab, v: None if v.endswith("diff") and lab[0] == 6 else f"last6_{v}_{lab[0]}")
     series = [("type", k) for k in range(2, 7)] + [("gap", k) for k in range(2, 6)]
     stats = ["max", "min", "mean", "median", "std", "sum"]
     prefix_stats = widen(Sq.last_n_prefix_stats(ev), ["series", "k"], series, stats,
