@@ -103,7 +103,7 @@ def fingerprint_groups(docs: DataFrame, width: int, max_bits: int, id_col: str,
     nodes = cut_lineage(rows.select("fp").distinct())
     groups = connected_components(linked_fingerprints(nodes.select(F.col("fp").alias("node"), "fp"), max_bits))
     named = nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select("fp", F.coalesce("component", "fp").alias("group"))
-    return cut_lineage(rows.join(named, "fp"))
+    return cut_lineage(rows.join(cut_lineage(named), "fp"))  # stored first, as one fingerprint may have very many documents
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id",
