@@ -580,8 +580,8 @@ def batch_predict(spark: SparkSession, base: str) -> DataFrame:
 
 
 # --- map decoding ---------------------------------------------------------------------------
-def _decode_inputs(spark, base):
-    """Validation images, their maps, and joint candidates. On the 8-pixel grid a sigma-3
+def _decode_inputs(spark, base, sm=None):
+    """Validation images, their maps (the stored ones, or ``sm``), and joint candidates. On the 8-pixel grid a sigma-3
     smoothing spreads a joint over a 50-pixel radius, so the decoder takes the unsmoothed
     strict peaks, numbered per image by (part, y, x)."""
     from pyspark.sql import Window
@@ -589,7 +589,7 @@ def _decode_inputs(spark, base):
 
     from ..keypoints import maps
     img = _img(spark, base)
-    sm = read_table(spark, base, "score_maps")
+    sm = read_table(spark, base, "score_maps") if sm is None else sm
     peaks = maps.find_strict_peaks(sm, img)
     w = Window.partitionBy("image_id").orderBy("part", "y", "x")
     peaks = peaks.withColumn("peak_id", (F.row_number().over(w) - 1).cast("int"))
@@ -622,10 +622,12 @@ def export_keypoints14(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keypoint_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    """Model maps of the validation images decoded to people, exported in the 17-point
+    """Model maps of the validation images, averaged over four input scales, decoded to people, exported in the 17-point
     format, and scored against the annotations: the AP / AR summary rows."""
     from ..keypoints import decode, evaluation
-    img, sm, peaks = _decode_inputs(spark, base)
+    fused = scratch_path(spark, "fused_maps")
+    fuse_scales(spark, base).write.parquet(fused)
+    img, sm, peaks = _decode_inputs(spark, base, spark.read.parquet(fused))
     people = decode.assemble_people(decode.match_limbs(decode.score_limbs(peaks, sm, img), peaks), peaks)
     # The AP summary reads the detections once per area range and threshold pass; storing
     # them once keeps the decode from being recomputed for every read.
