@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import labelled_sample
+from .ragged import starts_of
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -68,38 +69,43 @@ class LineField:
 
 def fit_field(documents: list[np.ndarray], labels: list[int], steps: int = 150, penalty: float = 1e-3) -> LineField:
     """Maximum likelihood by gradient ascent; all lines of a document carry the document's label."""
-    length = np.array([len(d) for d in documents])
+    length = np.array([len(d) for d in documents], np.int64)
     order = np.argsort(-length)
     order = order[length[order] > 0]
     length, label = length[order], np.array(labels, np.int64)[order]
-    lines = np.zeros((int(length.max(initial=1)), len(order), FEATURES))
+    # Lines lie end to end: first all documents' first lines, then the second ones. The documents that
+    # have a line t are the first running[t], so one long document takes no room in the others' name.
+    running = np.cumsum(np.bincount(length, minlength=1)[::-1])[::-1][1:]
+    starts = starts_of(running)
+    lines, label_of = np.zeros((starts[-1], FEATURES)), np.zeros(starts[-1], np.int64)
     for place, document in enumerate(order):
-        lines[:length[place], place] = documents[document]
-    running = [int((length > t).sum()) for t in range(len(lines))]  # documents that have a line t
+        at = starts[:length[place]] + place
+        lines[at], label_of[at] = documents[document], label[place]
     emit, follow = np.zeros(FEATURES), np.zeros((2, 2))
     speed = [np.zeros(FEATURES), np.zeros((2, 2))]
     total = max(1, int(length.sum()))
-    true_emit = (lines.sum(0) * label[:, None]).sum(0)
+    true_emit = lines[label_of == 1].sum(0)
     true_follow = np.diag(np.bincount(label, length - 1, 2))
     for _ in range(steps if len(order) else 0):
-        scores = np.stack([np.zeros(lines.shape[:2]), lines @ emit], axis=2)
+        scores = np.stack([np.zeros(len(lines)), lines @ emit], axis=1)
         move = np.exp(follow)
         forward, backward = np.zeros_like(scores), np.ones_like(scores)
-        weight = np.exp(scores - scores.max(2, keepdims=True))
+        weight = np.exp(scores - scores.max(1, keepdims=True))
         for t, n in enumerate(running):
-            forward[t, :n] = weight[t, :n] * (forward[t - 1, :n] @ move if t else 1)
-            forward[t, :n] /= forward[t, :n].sum(1, keepdims=True)
+            here = slice(starts[t], starts[t + 1])
+            forward[here] = weight[here] * (forward[starts[t - 1]:starts[t - 1] + n] @ move if t else 1)
+            forward[here] /= forward[here].sum(1, keepdims=True)
         expected = np.zeros((2, 2))
-        for t in range(len(lines) - 1, 0, -1):
-            n = running[t]
-            ahead = weight[t, :n] * backward[t, :n]
-            pair = forward[t - 1, :n, :, None] * move * ahead[:, None]
+        for t in range(len(running) - 1, 0, -1):
+            here, before = slice(starts[t], starts[t + 1]), slice(starts[t - 1], starts[t - 1] + running[t])
+            ahead = weight[here] * backward[here]
+            pair = forward[before, :, None] * move * ahead[:, None]
             expected += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
-            backward[t - 1, :n] = ahead @ move.T
-            backward[t - 1, :n] /= backward[t - 1, :n].sum(1, keepdims=True)
+            backward[before] = ahead @ move.T
+            backward[before] /= backward[before].sum(1, keepdims=True)
         both = forward * backward
-        content = both[..., 1] / np.maximum(both.sum(2), 1e-300)
-        slopes = (true_emit - np.einsum("tdf,td->f", lines, content)) / total - penalty * emit, (true_follow - expected) / total - penalty * follow
+        content = both[:, 1] / np.maximum(both.sum(1), 1e-300)
+        slopes = (true_emit - content @ lines) / total - penalty * emit, (true_follow - expected) / total - penalty * follow
         speed = [0.9 * s + g for s, g in zip(speed, slopes)]
         emit, follow = emit + speed[0], follow + speed[1]
     return LineField(emit, follow)
