@@ -66,9 +66,10 @@ def test_mask_cells_match_a_scan_of_every_cell(spark):
     for name, cx, cy, k, c, s, flip, dx, dy in params:
         for gy in range(TARGET_SIZE):
             for gx in range(TARGET_SIZE):
-                ru, rv = gx * STRIDE + off - INPUT_SIZE / 2 - dx, gy * STRIDE + off - INPUT_SIZE / 2 - dy
+                # Back from the frame's middle to the person's centre, which was moved by dx and dy
+                ru, rv = (gx * STRIDE + off - INPUT_SIZE / 2) / k, (gy * STRIDE + off - INPUT_SIZE / 2) / k
                 ru = -ru if flip else ru
-                ix, iy = (ru * c + rv * s) / k + cx, (-ru * s + rv * c) / k + cy
+                ix, iy = ru * c - rv * s + cx + dx, ru * s + rv * c + cy + dy
                 if (math.floor(iy / ts.MASK_BLOCK), math.floor(ix / ts.MASK_BLOCK)) in blocks:
                     want.add((name, gy, gx))
     assert want and got == want
