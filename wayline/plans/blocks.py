@@ -1,28 +1,27 @@
-"""Wide per-user feature blocks built from the long-form operators, and block storage.
+"""Wide per-user feature blocks, and block storage.
 
-Operators return long form ((user, type) rows and the like) because that is the grain at
-which they are computed. A feature matrix needs one row per user, so ``widen`` pivots a
-long result over a declared domain (never a data-dependent one): the column set is fixed
-in advance and one absent type does not shift any name.
+A block over an event scope scans the scope in order once and sums it up per user once; its
+columns are then arithmetic on that row. ``widen`` serves results that only exist in long form, one
+row per user and label: it pivots them over declared labels, so that an absent one shifts no name.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ordered import ACTIONS
+from ..functions.ordered import ACTIONS, CountBefore, Lag, LastNonNull, prefix_scan
+from ..functions.stats import SIX, count_when, six_stats
 from ..operators import actions as A
 from ..operators import comments as C
 from ..operators import episodes as E
 from ..operators import orders as O
-from ..operators import sequences as Sq
 from ..operators.encode import one_hot_wide
+from ..operators.newest import newest_events, newest_features
 from ..session import scratch_path
 
 T = tuple(ACTIONS.domain)
+NEWEST_EPISODES = 21
 
 
 def widen(long: DataFrame, by: list[str], labels: list[tuple], values: list[str], name, key: str = "userid") -> DataFrame:
@@ -73,108 +72,108 @@ def load_blocks(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
 
 
 # --- blocks over an event scope -------------------------------------------------------
-def shares_wide(ev: DataFrame) -> DataFrame:
-    return widen(A.type_shares(ev), ["actionType"], [(t,) for t in T], ["person_pct", "tol_pct"],
-                 lambda lab, v: f"type_{lab[0]}_{v}")
+def _saved(df: DataFrame, name: str, store: bool) -> DataFrame:
+    return save_block(df, scratch_path(df.sparkSession, name)) if store else df
+
 
+def scanned_scope(ev: DataFrame, name: str, store: bool = True) -> DataFrame:
+    """The scope's events with all that depends on their order, from a single ordered scan.
 
-def span_wide(ev: DataFrame) -> DataFrame:
-    return widen(A.type_span(ev), ["actionType"], [(t,) for t in T], ["span"], lambda lab, v: f"type_{lab[0]}_span")
+    Adds ``time_gap`` and ``type_gap`` to the user's previous event, ``position`` (the events before it) and
+    ``latest_marker``, the latest form or submit before it. Every sub-block is an aggregate over these rows. With ``store`` they
+    are written once as a table in the checkpoint folder, which also cuts the lineage of a derived scope.
+    """
+    s = ACTIONS
+    ev = _saved(ev.select(s.key, s.kind, s.time, s.tie), f"scope-{name}", store)
+    kind, time = F.col(s.kind), F.col(s.time)
+    scan = prefix_scan(ev, [Lag("_time", time), Lag("_kind", kind), CountBefore("position", F.lit(1)),
+                            LastNonNull("latest_marker", F.when(kind.isin(E.OPEN, E.CLOSE), kind))])
+    return _saved(scan.select(*ev.columns, "position", "latest_marker", (time - F.col("_time")).alias("time_gap"),
+                              (kind - F.col("_kind")).alias("type_gap")), f"scanned-{name}", store)
+
+
+def scope_profile(scan: DataFrame) -> DataFrame:
+    """One row per user of a scanned scope, from one aggregate: gap and type statistics, and for each type t its number
+    ``_n_t``, first and last time ``_first_t`` and ``_last_t``, and the steps since it. ``_n`` and ``_end`` are the user's number
+    of events and final time, ``_all_t`` everyone's number of type t."""
+    s = ACTIONS
+    kind, time, n = F.col(s.kind), F.col(s.time), F.count(F.lit(1))
+    profile = scan.groupBy(s.key).agg(
+        *six_stats("time_gap", "time_gap_"), *six_stats("type_gap", "type_gap_"), *six_stats(s.kind, "type_"),
+        n.alias("_n"), F.max(time).alias("_end"), *[count_when(kind == t).alias(f"_n_{t}") for t in T],
+        *[F.min(F.when(kind == t, time)).alias(f"_first_{t}") for t in T],
+        *[F.max(F.when(kind == t, time)).alias(f"_last_{t}") for t in T],
+        *[(n - 1 - F.max(F.when(kind == t, F.col("position")))).cast("int").alias(f"_steps_{t}") for t in T])
+    return A.with_anchor(profile, scan.agg(*[count_when(kind == t).alias(f"_all_{t}") for t in T]))
 
 
-def first_time_wide(ev: DataFrame) -> DataFrame:
-    vals = ["first_time"] + [f"diff_{p}" for p in range(1, 5)]
+def _earlier_types(t: int, lags: int) -> list[int]:
+    return [p for p in range(1, lags + 1) if t - p in T]
 
-    def name(lab, v):
-        t = lab[0]
-        if v == "first_time":
-            return f"type_{t}_first_time"
-        p = int(v.split("_")[1])
-        return f"type_{t}_first_time_diff_{p}" if t - p >= 1 else None
-    return widen(A.first_time_by_type(ev), ["actionType"], [(t,) for t in T], vals, name)
 
+def share_columns() -> list[Column]:
+    return [c for t in T for c in ((F.col(f"_n_{t}") / F.col("_n")).alias(f"type_{t}_person_pct"),
+                                   (F.col(f"_n_{t}") / F.col(f"_all_{t}")).alias(f"type_{t}_tol_pct"))]
 
-def last_time_wide(ev: DataFrame) -> DataFrame:
-    vals = ["last_time"] + [f"diff_{p}" for p in range(1, 7)]
 
-    def name(lab, v):
-        t = lab[0]
-        if v == "last_time":
-            return f"type_{t}_last_time"
-        p = int(v.split("_")[1])
-        return f"type_{t}_last_time_diff_{p}" if t - p >= 1 else None
-    return widen(A.last_time_by_type(ev), ["actionType"], [(t,) for t in T], vals, name)
+def time_columns(which: str, lags: int) -> list[Column]:
+    """Each type's ``first`` or ``last`` time and how far it is from those of up to ``lags`` lower types."""
+    at = {t: F.col(f"_{which}_{t}") for t in T}
+    return [at[t].alias(f"type_{t}_{which}_time") for t in T] + [
+        (at[t] - at[t - p]).alias(f"type_{t}_{which}_time_diff_{p}") for t in T for p in _earlier_types(t, lags)]
 
 
-def stored_scope(ev: DataFrame, name: str, store: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The event scope narrowed to its four columns, and its episode-labelled events.
+def common_columns(first_times: bool = True) -> list[Column]:
+    """The behaviour block's columns of a ``scope_profile``."""
+    gaps = [F.col(f"{g}_{stat}") for g in ("time_gap", "type_gap", "type") for stat in SIX]
+    spans = [(F.col(f"_last_{t}") - F.col(f"_first_{t}")).alias(f"type_{t}_span") for t in T]
+    return gaps + share_columns() + spans + (time_columns("first", 4) if first_times else [])
 
-    A block reads its scope a few dozen times (one aggregate or window per sub-block), and
-    a derived scope (the last session, the events after the last order) costs an ordered
-    scan of its own. With ``store`` both are written once as tables in the checkpoint folder
-    and every sub-block reads the stored rows, which also cuts the lineage.
+
+def episode_table(scan: DataFrame) -> DataFrame:
+    """One row per user and booking episode: its duration and the statistics of the time gaps inside it.
+
+    An episode's events follow one another, so each has its gap inside the episode but the form that opens it.
     """
     s = ACTIONS
-    ev = ev.select(s.key, s.kind, s.time, s.tie)
-    if not store:
-        return ev, E.episodes(ev)
-    ev = save_block(ev, scratch_path(ev.sparkSession, f"scope-{name}"))
-    return ev, save_block(E.episodes(ev), scratch_path(ev.sparkSession, f"episodes-{name}"))
+    opens = (F.col(s.kind) == E.OPEN) & (F.coalesce(F.col("latest_marker"), F.lit(E.CLOSE)) == E.CLOSE)
+    inside = F.when(~opens, F.col("time_gap"))
+    return E.episodes(scan).groupBy(s.key, "episode").agg((F.max(s.time) - F.min(s.time)).alias("duration"), *six_stats(inside, "gap_"))
+
+
+def episode_totals(episodes: DataFrame) -> DataFrame:
+    return episodes.groupBy("userid").agg(*six_stats("duration", "duration_"))
 
 
-def behaviour_block(ev: DataFrame, prefix: str = "", store: bool = True, ep: DataFrame | None = None) -> DataFrame:
+def behaviour_block(ev: DataFrame, prefix: str = "", store: bool = True, episodes: bool = True, first_times: bool = True,
+                    first_to_end: bool = False) -> DataFrame:
     """The common behaviour block (86 columns) over any event scope: gap statistics, type
     statistics, type shares of the user and population, type spans, first times and their
     cross-type differences, and the episode-duration summary.
 
-    ``ep`` passes the scope's episodes when the caller has them (the scope is then used as
-    given); otherwise the scope is stored first (see ``stored_scope``)."""
-    if ep is None:
-        ev, ep = stored_scope(ev, f"behaviour-{prefix or 'all'}", store)
-    users = ev.select("userid").distinct()
-    blocks = [Sq.gap_stats(ev), A.type_stats(ev), shares_wide(ev), span_wide(ev), first_time_wide(ev),
-              E.episode_summary(ev, ep=ep)]
-    return prefixed(join_blocks(users, blocks), prefix)
+    ``episodes`` and ``first_times`` leave those parts out; ``first_to_end`` adds the time from each type's first event to the
+    user's final one."""
+    scan = scanned_scope(ev, f"behaviour-{prefix or 'all'}", store)
+    to_end = [(F.col("_end") - F.col(f"_first_{t}")).alias(f"type_{t}_first_to_end") for t in T] if first_to_end else []
+    block = scope_profile(scan).select("userid", *common_columns(first_times), *to_end)
+    return prefixed(join_blocks(block, [episode_totals(episode_table(scan))] if episodes else []), prefix)
 
 
-def sequence_block(ev: DataFrame, store: bool = True) -> DataFrame:
-    """The sequence block: the behaviour block plus the newest-six view, prefix statistics,
+def sequence_block(ev: DataFrame, store: bool = True, episodes: bool = True) -> DataFrame:
+    """The sequence block (912 columns): the behaviour block plus the newest-six view, prefix statistics,
     window shares, per-type lags and their statistics, last times, steps since each type,
-    times to the end and the per-episode durations and gap statistics.
-
-    The scope and its episodes are computed once (stored when ``store``) and shared by
-    every sub-block."""
-    ev, ep = stored_scope(ev, "sequence", store)
-    users = ev.select("userid").distinct()
-    lne = widen(Sq.last_n_events(ev), ["rank"], [(r,) for r in range(1, 7)],
-                ["actionType", "type_diff", "time_diff"],
-                lambda lab, v: None if v.endswith("diff") and lab[0] == 6 else f"last6_{v}_{lab[0]}")
-    series = [("type", k) for k in range(2, 7)] + [("gap", k) for k in range(2, 6)]
-    stats = ["max", "min", "mean", "median", "std", "sum"]
-    prefix_stats = widen(Sq.last_n_prefix_stats(ev), ["series", "k"], series, stats,
-                         lambda lab, v: f"last{lab[1]}_{lab[0]}_{v}")
-    cells = [(k, t) for k in range(1, 6) for t in T]
-    window_shares = widen(Sq.last_n_type_shares(ev), ["k", "actionType"], cells, ["person_pct", "tol_pct"],
-                          lambda lab, v: f"last{lab[0]}_type_{lab[1]}_{v}")
-    lags = widen(Sq.type_last_n_lags(ev), ["actionType", "rank"], list(product(T, range(1, 6))),
-                 ["time"] + [f"lag_{p}" for p in range(1, 5)],
-                 lambda lab, v: (f"type{lab[0]}_time_{lab[1]}" if v == "time" else
-                                 (f"type{lab[0]}_{v}_{lab[1]}" if lab[1] + int(v.split('_')[1]) <= 5 else None)))
-    combos = [(p, s) for p in range(1, 4) for s in range(2, 6 - p)]
-    lag_stats = widen(Sq.type_last_n_lag_stats(ev), ["actionType", "p", "s"],
-                      [(t, p, s) for t in T for p, s in combos], stats,
-                      lambda lab, v: f"type{lab[0]}_lag{lab[1]}_first{lab[2]}_{v}")
-    steps = widen(A.steps_since_type(ev), ["actionType"], [(t,) for t in T], ["steps"],
-                  lambda lab, v: f"type_{lab[0]}_steps")
-    tte = widen(A.time_to_end(ev), ["actionType"], [(t,) for t in T], ["from_last"],
-                lambda lab, v: f"type_{lab[0]}_last_to_end")
-    durations = widen(E.episode_durations(ev, ep=ep), ["episode"], [(e,) for e in range(21)], ["duration"],
-                      lambda lab, v: f"episode_{lab[0]}_duration")
-    ep_gaps = widen(E.episode_gap_stats(ev, ep=ep), ["episode"], [(e,) for e in range(21)], [f"gap_{s}" for s in stats],
-                    lambda lab, v: f"episode_{lab[0]}_{v}")
-    common = behaviour_block(ev, ep=ep)
-    blocks = [common, lne, prefix_stats, window_shares, lags, lag_stats, last_time_wide(ev), steps, tte, durations, ep_gaps]
-    return join_blocks(users, blocks)
+    times to the end and the per-episode durations and gap statistics. ``episodes`` leaves out all that concerns episodes."""
+    scan = scanned_scope(ev, "sequence", store)
+    block = scope_profile(scan).select(
+        "userid", *common_columns(), *time_columns("last", 6), *[F.col(f"_steps_{t}").alias(f"type_{t}_steps") for t in T],
+        *[(F.col("_end") - F.col(f"_last_{t}")).alias(f"type_{t}_last_to_end") for t in T])
+    parts = [newest_features(_saved(newest_events(scan), "newest", store))]
+    if episodes:
+        found = _saved(episode_table(scan), "episodes", store)
+        newest = found.filter(F.col("episode") < NEWEST_EPISODES)
+        parts += [episode_totals(found), widen(newest, ["episode"], [(e,) for e in range(NEWEST_EPISODES)],
+                                               ["duration", *[f"gap_{stat}" for stat in SIX]], lambda lab, v: f"episode_{lab[0]}_{v}")]
+    return join_blocks(block, parts)
 
 
 # --- order, comment and profile blocks ---------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordered import ORDERS
 from ..operators import actions as A
 from ..operators import comments as C
 from ..operators import encode as En
@@ -19,7 +20,7 @@ from ..operators import sequences as Sq
 from ..session import scratch_path
 from ..sources.profiles import clean_profiles
 from . import blocks as B
-from .cross import with_crosses
+from .cross import extended_cross_spec, with_crosses
 
 T = B.T
 
@@ -44,9 +45,6 @@ def full_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     the behaviour block and times to end of the latest session (``less_day_``), and the
     66 crosses."""
     ev, od = t["app_actions"], t["trip_orders"]
-    less_day = Sc.last_session(ev)
-    ltte = B.widen(A.time_to_end(less_day), ["actionType"], [(k,) for k in T], ["from_first"],
-                   lambda lab, v: f"less_day_type_{lab[0]}_first_to_end")
     parts = {
         "history": B.history_block(od),
         "destinations": B.destination_histogram_wide(od),
@@ -54,20 +52,21 @@ def full_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
         "ratings": B.rating_block(t["order_reviews"]),
         "sequence": B.sequence_block(ev),
         "predict_order": B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_"),
-        "less_day": B.behaviour_block(less_day, "less_day_"),
-        "less_day_to_end": ltte,
+        "less_day": B.behaviour_block(Sc.last_session(ev), "less_day_", first_to_end=True),
     }
     m = B.join_blocks(spine_of(t), _store(parts, store))
     return with_crosses(m)
 
 
 def basic_matrix(t: dict[str, DataFrame], store: bool = False) -> DataFrame:
-    """Encoded profile, type counts, order flags, mean rating, look-back counts, recency,
-    steps since each type, latest values and order intervals."""
+    """Encoded profile, type counts, order flags, mean rating, look-back counts of actions and orders,
+    recency, steps since each type, latest values and order intervals."""
     ev, od = t["app_actions"], t["trip_orders"]
     days = A.LOOKBACK_DAYS
     look = B.widen(A.lookback_counts(ev), ["actionType", "days"], [(k, d) for k in T for d in days], ["actions"],
                    lambda lab, v: f"type_{lab[0]}_last_{lab[1]}_days")
+    order_look = B.widen(A.lookback_counts(od, spec=ORDERS), ["orderType", "days"], [(k, d) for k in ORDERS.domain for d in days],
+                         ["actions"], lambda lab, v: f"order_type_{lab[0]}_last_{lab[1]}_days")
     rec = B.widen(A.type_recency(ev), ["actionType"], [(k,) for k in T], ["recency"], lambda lab, v: f"type_{lab[0]}_recency")
     steps = B.widen(A.steps_since_type(ev), ["actionType"], [(k,) for k in T], ["steps"], lambda lab, v: f"type_{lab[0]}_steps")
     mean_rating = t["order_reviews"].groupBy("userid").agg(F.avg("rating").alias("rating_mean"))
@@ -76,7 +75,7 @@ def basic_matrix(t: dict[str, DataFrame], store: bool = False) -> DataFrame:
     parts = {
         "profile_codes": En.label_encode(clean_profiles(t["user_profiles"])),
         "type_counts": A.type_counts(ev), "order_flags": O.order_type_flags(od), "mean_rating": mean_rating,
-        "lookback": look, "recency": rec, "steps": steps, "latest": A.latest_values(ev, od), "order_intervals": oip,
+        "lookback": look, "order_lookback": order_look, "recency": rec, "steps": steps, "latest": A.latest_values(ev, od), "order_intervals": oip,
     }
     return B.join_blocks(spine_of(t), _store(parts, store))
 
@@ -111,37 +110,20 @@ def anchored_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     return B.join_blocks(spine_of(t), _store(parts, store))
 
 
-def extended_cross_spec() -> list[tuple]:
-    """The version-five crosses: gap-statistic pairs in both scopes, funnel interactions and
-    premium interactions with last-time differences (no episode features)."""
-    from .cross import LD, PO, _gap_pairs, _l
-    spec = _gap_pairs(LD) + _gap_pairs(PO)
-    spec += [("mul", "funnel_ratio", "pay_ratio", 1, 1), ("add", "funnel_ratio", "pay_ratio", 1, 1),
-             ("mul", "premium_orders", "funnel_ratio", 1, 1), ("mul", "premium_orders", "comment_value", 1, 1)]
-    for other in (_l(6), _l(7)):
-        spec += [("mul", "premium_orders", other, 1, 1), ("div", "premium_orders", other, 1, 1)]
-    return spec
-
-
 def extended_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
-    """Version five: history, profile, ratings with variance, comment value, funnel ratios,
-    long look-back horizons, first and last times over all actions, the behaviour blocks of
-    both scopes without episodes, and its own crosses."""
+    """Version five: history, profile, ratings with variance, comment value, funnel ratios and long look-back
+    horizons; the sequence block over all actions and the behaviour blocks after the last order and of the latest session,
+    all without episodes, first times over all actions only; and its own crosses."""
     ev, od, cm = t["app_actions"], t["trip_orders"], t["order_reviews"]
     long_days = (7, 180, 360)
     look = B.widen(A.lookback_counts(ev, days=long_days), ["actionType", "days"],
                    [(k, d) for k in T for d in long_days], ["actions"], lambda lab, v: f"type_{lab[0]}_last_{lab[1]}_days")
-
-    def no_episodes(df):
-        return df.select(*[c for c in df.columns if "duration_" not in c])
     parts = {"history": B.history_block(od), "profile": B.profile_block(clean_profiles(t["user_profiles"])),
              "ratings": B.rating_block(cm), "comment_value": C.comment_value(cm), "funnel": A.funnel_ratios(ev),
-             "lookback": look, "first_times": B.first_time_wide(ev), "last_times": B.last_time_wide(ev),
-             "gaps": Sq.gap_stats(ev),
-             "predict_order": no_episodes(B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_")),
-             "less_day": no_episodes(B.behaviour_block(Sc.last_session(ev), "less_day_"))}
-    m = B.join_blocks(spine_of(t), _store(parts, store))
-    return with_crosses(m, extended_cross_spec())
+             "lookback": look, "sequence": B.sequence_block(ev, episodes=False),
+             "predict_order": B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_", episodes=False, first_times=False),
+             "less_day": B.behaviour_block(Sc.last_session(ev), "less_day_", episodes=False, first_times=False, first_to_end=True)}
+    return with_crosses(B.join_blocks(spine_of(t), _store(parts, store)), extended_cross_spec())
 
 
 def scoring_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
