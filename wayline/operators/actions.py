@@ -35,7 +35,7 @@ def with_anchor(df: DataFrame, anchor: DataFrame) -> DataFrame:
     value is inlined into the projection, so there is no join and nothing to shuffle.
     """
     packed = anchor.select(F.struct(*anchor.columns).alias("_anchor_row")).scalar()
-    return df.select("*", *[packed[c].alias(c) for c in anchor.columns])
+    return df.select("*", packed.alias("_anchor_row")).select(*df.columns, *[F.col("_anchor_row")[c].alias(c) for c in anchor.columns])
 
 
 def type_counts(ev: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:

@@ -471,8 +471,8 @@ def full_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_cross(spark: SparkSession, base: str) -> DataFrame:
-    from . import cross, matrices
-    return cross.feature_cross(matrices.full_matrix(_tables(spark, base)))
+    from . import matrices
+    return matrices.crossed_columns(_tables(spark, base))
 
 
 def basic_feature_matrix(spark: SparkSession, base: str) -> DataFrame:

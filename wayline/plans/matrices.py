@@ -20,7 +20,7 @@ from ..operators import sequences as Sq
 from ..session import scratch_path
 from ..sources.profiles import clean_profiles
 from . import blocks as B
-from .cross import extended_cross_spec, with_crosses
+from .cross import cross_spec, extended_cross_spec, feature_cross, with_crosses
 
 T = B.T
 
@@ -58,6 +58,20 @@ def full_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     return with_crosses(m)
 
 
+def crossed_columns(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
+    """The main matrix's 66 crosses alone, from the blocks that hold their operands."""
+    ev, od = t["app_actions"], t["trip_orders"]
+    parts = {
+        "premium": O.order_mix(od).select("userid", F.col("premium").alias("premium_orders")),
+        "sequence": B.sequence_block(ev, episodes=False),
+        "predict_order": B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_", episodes=False),
+        "less_day": B.behaviour_block(Sc.last_session(ev), "less_day_", episodes=False),
+    }
+    operands = {c for _, left, right, _, _ in cross_spec() for c in (left, right)}
+    parts = {name: df.select("userid", *[c for c in df.columns if c in operands]) for name, df in parts.items()}
+    return feature_cross(B.join_blocks(spine_of(t), _store(parts, store)))
+
+
 def basic_matrix(t: dict[str, DataFrame], store: bool = False) -> DataFrame:
     """Encoded profile, type counts, order flags, mean rating, look-back counts of actions and orders,
     recency, steps since each type, latest values and order intervals."""
