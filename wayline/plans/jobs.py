@@ -16,7 +16,9 @@ from ..operators import episodes as E
 from ..operators import orders as O
 from ..operators import scopes as Sc
 from ..operators import sequences as Sq
+from ..operators.order_history import order_training_rows as training_rows
 from ..operators.order_windows import actions_around_premium_orders as actions_around_orders
+from ..operators.review_terms import review_terms as terms_of_reviews
 from ..session import scratch_path
 from ..sources import manifest as M
 from ..sources import profiles as P
@@ -140,6 +142,18 @@ def actions_around_premium_orders(spark: SparkSession, base: str) -> DataFrame:
     return actions_around_orders(_ev(spark, base), _od(spark, base))
 
 
+def order_training_rows(spark: SparkSession, base: str) -> DataFrame:
+    """For every order, what was known about its user just before it: rows for predicting the order's type."""
+    return training_rows(_ev(spark, base), _od(spark, base), _cm(spark, base))
+
+
+def review_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Rating and premium share behind every tag and keyword; reviews with broken keywords go to a side table."""
+    terms, quarantine = terms_of_reviews(_cm(spark, base), _od(spark, base))
+    quarantine.write.parquet(scratch_path(spark, "reviews-without-keyword-list"))
+    return terms
+
+
 def incremental_action_profile(spark: SparkSession, base: str) -> DataFrame:
     """Action counts and latest times per user and type, kept up to date as action files arrive."""
     source = table_path(base, "app_actions") + "*"  # a stream reads a single file only by a glob
