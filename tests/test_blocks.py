@@ -1,9 +1,15 @@
 """Feature blocks: storing the scope once gives the same rows as computing it inline, the
 blocks have their documented widths, and one row per user."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from wayline.functions.stats import SIX
+from wayline.operators import actions as A
+from wayline.operators import episodes as E
+from wayline.operators import sequences as Sq
 from wayline.plans import blocks as B
+from wayline.plans import matrices as M
 from wayline.sources.tables import read_table
 
 from .compare import rows
@@ -29,3 +35,46 @@ def test_behaviour_block_on_a_derived_scope(spark, sf0001):
     stored = B.behaviour_block(scope, "x_", store=True)
     _same(stored, B.behaviour_block(scope, "x_", store=False))
     assert len(stored.columns) == 1 + 86
+
+
+def _long(df, columns):
+    """{(userid, name): value} of a long result; ``columns`` gives the block's name for a row and value column."""
+    return {(r["userid"], name): r[value] for r in df.collect() for name, value in columns(r)}
+
+
+def test_sequence_block_repeats_its_operators(spark, sf0001):
+    ev = read_table(spark, sf0001, "app_actions")
+    block = B.sequence_block(ev).toPandas().set_index("userid")
+    for df, columns in [
+        (A.steps_since_type(ev), lambda r: [(f"type_{r['actionType']}_steps", "steps")]),
+        (A.time_to_end(ev), lambda r: [(f"type_{r['actionType']}_last_to_end", "from_last")]),
+        (Sq.last_n_prefix_stats(ev), lambda r: [(f"last{r['k']}_{r['series']}_{s}", s) for s in SIX]),
+        (Sq.last_n_type_shares(ev), lambda r: [(f"last{r['k']}_type_{r['actionType']}_{v}", v) for v in ("person_pct", "tol_pct")]),
+        (Sq.type_last_n_lag_stats(ev), lambda r: [(f"type{r['actionType']}_lag{r['p']}_first{r['s']}_{s}", s) for s in SIX]),
+        (E.episode_gap_stats(ev), lambda r: [(f"episode_{r['episode']}_gap_{s}", f"gap_{s}") for s in SIX]),
+    ]:
+        expected = _long(df, columns)
+        assert expected
+        for (user, name), value in expected.items():
+            got = block.at[user, name]
+            assert (value is None and got != got) or got == pytest.approx(value, rel=1e-9, abs=1e-7), (user, name)
+
+
+def test_matrices_hold_their_own_columns(spark, sf0001):
+    t = {name: read_table(spark, sf0001, name) for name in ("user_spine", "user_profiles", "app_actions", "trip_orders", "order_reviews")}
+    orders = t["trip_orders"].toPandas()
+    recent = orders[(orders.orderType == 0) & (orders.orderTime >= orders.orderTime.max() - 30 * 86400)].groupby("userid").size()
+    basic = M.basic_matrix(t).toPandas().set_index("userid")["order_type_0_last_30_days"].dropna()
+    assert len(basic) and basic.to_dict() == {u: n for u, n in recent.items() if u in basic.index}
+
+    extended = M.extended_matrix(t)
+    assert not [c for c in extended.columns if "duration" in c or c.startswith("episode_")]
+    assert not [c for c in extended.columns if c.startswith(("less_day_type_6_first_time", "predict_order_type_6_first_time"))]
+    assert len([c for c in extended.columns if c.startswith("cross_")]) == 54
+    ev = t["app_actions"].toPandas()
+    last = ev.groupby(["userid", "actionType"]).actionTime.max().unstack()
+    by_hand = 5 * (last[6] - last[5]) + 6 * (last[7] - last[6])
+    name = "cross_5x_type_6_last_time_diff_1__add__6x_type_7_last_time_diff_1"
+    for matrix in (extended, M.crossed_columns(t)):
+        found = matrix.select("userid", name).toPandas().set_index("userid")[name]
+        assert found.notna().any() and found.dropna().to_dict() == by_hand.reindex(found.index).dropna().to_dict()

@@ -16,6 +16,7 @@ from ..operators import episodes as E
 from ..operators import orders as O
 from ..operators import scopes as Sc
 from ..operators import sequences as Sq
+from ..operators.drift import split_drift, user_features
 from ..operators.order_history import order_training_rows as training_rows
 from ..operators.order_windows import actions_around_premium_orders as actions_around_orders
 from ..operators.review_terms import review_terms as terms_of_reviews
@@ -154,6 +155,12 @@ def review_terms(spark: SparkSession, base: str) -> DataFrame:
     return terms
 
 
+def train_test_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Whether train and test users differ in profile or behaviour, before a purchase model is trusted."""
+    names = ("user_spine", "user_profiles", "app_actions", "trip_orders", "order_reviews")
+    return split_drift(user_features(*[read_table(spark, base, name) for name in names]))
+
+
 def incremental_action_profile(spark: SparkSession, base: str) -> DataFrame:
     """Action counts and latest times per user and type, kept up to date as action files arrive."""
     source = table_path(base, "app_actions") + "*"  # a stream reads a single file only by a glob
