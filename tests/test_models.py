@@ -5,7 +5,7 @@ ranks held-out users by the planted rule."""
 from pyspark.sql import functions as F
 
 from wayline.models import boosting as Bo
-from wayline.models.metrics import roc_auc
+from wayline.models.metrics import roc_auc, roc_auc_by
 
 
 def _planted(spark, n=600):
@@ -36,3 +36,22 @@ def test_planted_signal_is_learned(spark):
     model = Bo.fit(train, names, best, preset)
     scored = Bo.score(model, held, name="score").join(held.select("userid", "label"), "userid")
     assert roc_auc(scored, "label", "score") > 0.97
+
+
+def test_rounds_stop_when_the_auc_no_longer_rises(spark):
+    assert Bo.rounds_until_stop({1: .6, 2: .7, 3: .7, 4: .6, 5: .9}, 2) == ([1, 2, 3, 4], 2, True)
+    assert Bo.rounds_until_stop({1: .6, 2: .7, 3: .8}, 2) == ([1, 2, 3], 3, False)
+    ready, names = Bo.prepare(_planted(spark), ["x1", "x2", "x3"])
+    table, best = Bo.cross_validate_rounds(ready, names, Bo.Preset(step_size=0.3, rounds=tuple(range(1, 41)), folds=2, patience=3))
+    tried = [r["rounds"] for r in table.orderBy("rounds").collect()]
+    assert tried == list(range(1, best + 4)) and best + 3 < 40
+
+
+def test_auc_of_groups_equals_the_auc_of_each(spark):
+    rows = spark.range(3000).select((F.col("id") % 3).alias("part"), F.round(F.rand(4), 2).alias("score"),
+                                    (F.rand(5) < F.rand(4)).cast("double").alias("label")).union(
+        spark.createDataFrame([(9, 0.5, 1.0)], "part long, score double, label double"))
+    found = {r["part"]: r["auc"] for r in roc_auc_by(rows, "part").collect()}
+    assert found.pop(9) is None and set(found) == {0, 1, 2}
+    for part, auc in found.items():
+        assert abs(auc - roc_auc(rows.filter(F.col("part") == part))) < 1e-9

@@ -14,32 +14,35 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .metrics import roc_auc_by
+
 SENTINEL = -1.0e9
 
 
 @dataclass(frozen=True)
 class Preset:
-    """Tree settings: depth, learning rate, row sampling, rounds to try, folds, seed."""
+    """Tree settings: depth, learning rate, row sampling, rounds to try, folds, seed, and the number of rounds
+    without a better AUC after which no more are tried."""
 
     max_depth: int = 2
     step_size: float = 0.1
     subsampling: float = 0.7
     min_per_node: int = 20
-    rounds: tuple = tuple(range(5, 41, 5))
+    rounds: tuple = tuple(range(1, 41))
     folds: int = 3
     seed: int = 1024
+    patience: int = 10
 
 
 SHALLOW = Preset()
-DEEP = Preset(max_depth=8, step_size=0.05, rounds=(40, 80), folds=5, seed=27)
-LEAFY = Preset(max_depth=7, step_size=0.05, subsampling=0.7, rounds=(50, 100), folds=5, seed=7)
+DEEP = Preset(max_depth=8, step_size=0.05, rounds=tuple(range(1, 81)), folds=5, seed=27)
+LEAFY = Preset(max_depth=7, step_size=0.05, subsampling=0.7, rounds=tuple(range(1, 101)), folds=5, seed=7)
 
 
 def feature_columns(matrix: DataFrame, exclude=("userid", "label", "orderType", "split")) -> list[str]:
@@ -94,37 +97,53 @@ def staged_margins(model: PipelineModel, df: DataFrame, rounds) -> DataFrame:
     return out.select(*df.columns, *margins)
 
 
+def rounds_until_stop(aucs: dict[int, float], patience: int) -> tuple[list[int], int, bool]:
+    """(rounds tried, best of them, whether it stopped): in order, up to ``patience`` rounds after the last better AUC."""
+    tried, best = [], None
+    for r in sorted(aucs):
+        if best is not None and r - best > patience:
+            return tried, best, True
+        tried.append(r)
+        if best is None or aucs[r] > aucs[best]:
+            best = r
+    return tried, best, tried[-1] - best >= patience
+
+
 def cross_validate_rounds(train: DataFrame, features: list[str], preset: Preset = SHALLOW) -> tuple[DataFrame, int]:
-    """k-fold AUC for each candidate number of rounds; returns (table, best rounds).
+    """k-fold AUC by number of rounds; returns (table, best rounds).
 
-    Each fold is fitted once with the largest round count and every candidate is scored
-    from the staged margins; folds are fitted concurrently. The table has one row per
-    candidate: rounds, auc_mean, auc_std, chosen.
+    Rounds are tried until the mean AUC of the folds has not improved for ``preset.patience`` rounds. Spark cannot go on with
+    a fitted ensemble, so each fold is fitted for a few rounds and, if the AUC still rises, again for twice as many; the same
+    seed repeats the earlier trees. All rounds of a fold are scored from the staged margins of one fit, and folds are fitted
+    concurrently. The table has one row per round tried: rounds, auc_mean, auc_std, chosen.
     """
     from concurrent.futures import ThreadPoolExecutor
     from statistics import mean, stdev
 
     data = fold_column(train, preset.folds, preset.seed).persist(StorageLevel.MEMORY_AND_DISK)
-    rounds = sorted(preset.rounds)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", numBins=0)
 
-    def one_fold(k):
+    def fold_aucs(k: int, rounds: list[int]) -> dict[int, float]:
         model = fit(data.filter(F.col("fold") != k), features, max(rounds), preset)
         staged = staged_margins(model, data.filter(F.col("fold") == k).select("label", *features), rounds)
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-        aucs = [evaluator.setRawPredictionCol(f"margin_{r}").evaluate(staged) for r in rounds]
-        staged.unpersist()
-        return aucs
-
-    with ThreadPoolExecutor(max_workers=preset.folds) as pool:
-        per_fold = list(pool.map(one_fold, range(preset.folds)))
+        margins = F.array(*[F.struct(F.lit(r).alias("rounds"), F.col(f"margin_{r}").alias("score")) for r in rounds])
+        found = roc_auc_by(staged.select("label", F.inline(margins)), "rounds")
+        return {row["rounds"]: row["auc"] for row in found.collect() if row["auc"] is not None}
+
+    limit, last = min(preset.rounds) + 2 * preset.patience, max(preset.rounds)
+    while True:
+        rounds = [r for r in sorted(preset.rounds) if r <= limit]
+        with ThreadPoolExecutor(max_workers=preset.folds) as pool:
+            per_fold = [aucs for aucs in pool.map(lambda k: fold_aucs(k, rounds), range(preset.folds)) if aucs]
+        if not per_fold:
+            raise ValueError("no fold holds both classes")
+        tried, best, stopped = rounds_until_stop({r: mean(f[r] for f in per_fold) for r in rounds}, preset.patience)
+        if stopped or limit >= last:
+            break
+        limit *= 2
     data.unpersist()
-    means = [mean(f[i] for f in per_fold) for i in range(len(rounds))]
-    stds = [stdev(f[i] for f in per_fold) if len(per_fold) > 1 else 0.0 for i in range(len(rounds))]
-    best = max(range(len(rounds)), key=lambda i: means[i])
-    rows = [(int(r), float(m), float(s), i == best) for i, (r, m, s) in enumerate(zip(rounds, means, stds))]
-    table = train.sparkSession.createDataFrame(rows, "rounds int, auc_mean double, auc_std double, chosen boolean")
-    return table, int(rounds[best])
+    rows = [(r, float(mean(f[r] for f in per_fold)), float(stdev(f[r] for f in per_fold)) if len(per_fold) > 1 else 0.0, r == best)
+            for r in tried]
+    return train.sparkSession.createDataFrame(rows, "rounds int, auc_mean double, auc_std double, chosen boolean"), best
 
 
 def fit(train: DataFrame, features: list[str], rounds: int, preset: Preset = SHALLOW) -> PipelineModel:
