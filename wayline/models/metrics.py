@@ -6,7 +6,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ordered import CountBefore, EventSpec, prefix_scan
 from ..functions.stats import count_when_zero
 
 
@@ -24,19 +23,6 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> fl
                                            F.col(label).cast("double").alias(label))))
 
 
-def roc_auc_by(scored: DataFrame, group: str, label: str = "label", score: str = "score", step: float = 0.01) -> DataFrame:
-    """(group, auc) for every group at once; tied scores count half, NULL when a class is empty.
-
-    Rows are counted by score first. The counts are then summed up in score order, in parts ``step`` wide, so no task orders
-    a whole group.
-    """
-    counts = scored.groupBy(group, F.col(score).cast("double").alias("_score")).agg(
-        count_when_zero(F.col(label) == 1).alias("positives"), count_when_zero(F.col(label) == 0).alias("negatives"))
-    in_order = prefix_scan(counts, [CountBefore("_below", F.col("negatives"))], EventSpec(key=group, time="_score", tie="positives"), chunk=step)
-    wins = F.sum(F.col("positives") * (F.col("_below") + F.col("negatives") / 2))
-    return in_order.groupBy(group).agg(F.try_divide(wins, F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"))
-
-
 def auc_table(spark: SparkSession, scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """One row: auc, n_pos, n_neg."""
     c = scored.agg(count_when_zero(F.col(label) == 1).alias("n_pos"), count_when_zero(F.col(label) == 0).alias("n_neg")).first()
