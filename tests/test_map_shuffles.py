@@ -49,3 +49,13 @@ def test_smoothing_takes_all_planes_of_an_image_at_once(spark, sorted_joins):
     expected = np.stack([maps.smooth_plane(plane) for plane in planes])
     assert got == pytest.approx({(38 + c, y, x): expected[c, y, x] for c, y, x in np.argwhere(expected >= maps.KEEP).tolist()})
     assert shuffle_keys(smooth) == {"image_id"}
+
+
+def test_peaks_of_smoothed_planes_keep_their_raw_score(spark, sorted_joins):
+    images = spark.createDataFrame([(1, "a.jpg", 240, 240, "val")], IMAGES)
+    block = [(1, c, y + dy, x + dx, 0.9 if (dy, dx) == (0, 0) else 0.8)
+             for c, y, x in ((38, 8, 8), (40, 15, 20)) for dy in range(-4, 5) for dx in range(-4, 5)]
+    peaks = maps.find_peaks(spark.createDataFrame(block, CELLS), images)
+    assert [(r["part"], r["y"], r["x"], round(r["score"], 4), r["peak_id"]) for r in peaks.orderBy("peak_id").collect()] == [
+        (0, 8, 8, 0.9, 0), (2, 15, 20, 0.9, 1)]
+    assert shuffle_keys(peaks) == {"image_id"}
