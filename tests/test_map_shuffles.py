@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from wayline.keypoints import maps
+from wayline.keypoints.fusion import fuse_scales
 
 CELLS = "image_id long, channel int, y int, x int, value float"
 IMAGES = "image_id long, file_name string, height int, width int, source string"
@@ -59,3 +60,11 @@ def test_peaks_of_smoothed_planes_keep_their_raw_score(spark, sorted_joins):
     assert [(r["part"], r["y"], r["x"], round(r["score"], 4), r["peak_id"]) for r in peaks.orderBy("peak_id").collect()] == [
         (0, 8, 8, 0.9, 0), (2, 15, 20, 0.9, 1)]
     assert shuffle_keys(peaks) == {"image_id"}
+
+
+def test_scales_are_fused_after_one_shuffle_by_image(spark, sorted_joins):
+    images = spark.createDataFrame([(1, "a.jpg", 368, 368, "val")], IMAGES)
+    cells = spark.createDataFrame([(1, 1.0, 3, 5, 6, 0.8)], "image_id long, factor double, channel int, y int, x int, value float")
+    fused = fuse_scales(cells, images)
+    assert [(r["y"], r["x"], round(r["value"], 4)) for r in fused.collect()] == [(5, 6, 0.2)]
+    assert shuffle_keys(fused) == {"image_id"}
