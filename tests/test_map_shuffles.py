@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from wayline.keypoints import maps
+from wayline.keypoints import decode, maps
 from wayline.keypoints.fusion import fuse_scales
 
 CELLS = "image_id long, channel int, y int, x int, value float"
@@ -16,6 +16,17 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_limbs_are_scored_without_exploding_their_points(spark):
+    images = spark.createDataFrame([(1, "a.jpg", 160, 160, "val")], IMAGES)
+    field = [(1, 12, 4, x, 1.0) for x in range(2, 13)] + [(1, 12, 4, 5, 0.5)]  # limb 6 runs from part 1 to part 2
+    peaks = spark.createDataFrame([(1, 1, 4, 2, 0.9, 0), (1, 2, 4, 8, 0.8, 1), (1, 2, 15, 2, 0.7, 2)],
+                                  "image_id long, part int, y int, x int, score double, peak_id int")
+    scored = decode.score_limbs(peaks, spark.createDataFrame(field, CELLS), images)
+    assert [tuple(r)[:5] for r in scored.collect()] == [(1, 6, 0, 0, 1)]
+    assert scored.first()["score"] == pytest.approx(1.0) and scored.first()["total"] == pytest.approx(2.7)
+    assert not re.search(r"\b(Generate|Explode)\b", plan_of(scored))
+
+
 def test_strict_peaks_send_no_cell_to_its_neighbours(spark):
     images = spark.createDataFrame([(1, "a.jpg", 80, 80, "val")], IMAGES)
     cells = [(1, 40, 3, 3, 0.5), (1, 40, 3, 4, 0.4), (1, 40, 3, 3, 0.6), (1, 40, 0, 9, 0.2), (1, 40, 7, 7, 0.3),

@@ -1,6 +1,6 @@
 """From joint peaks and limb fields to people, and their export formats.
 
-Limb scoring is a join of sampled segment points with the field cells; greedy one-to-one
+Limb scoring samples an image's field along the segments between its peaks; greedy one-to-one
 matching is a fold over each (image, limb)'s sorted candidates; person assembly is
 order-dependent across limbs, so it runs per image with ``applyInPandas`` (an image holds
 tens of peaks, so a group is small), in parallel over images.
@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .geometry import grid_size
+from .maps import dense_planes
 from .skeleton import ASSEMBLY_ORDER, LIMBS, SLOT_TO_PART, STRIDE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLES = 10
+PAIRS_AT_ONCE = 20_000
 MIN_DOT = 0.05
 MIN_HITS = 9
 MIN_PARTS = 4
@@ -35,53 +37,65 @@ def _limb_table(spark) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, "limb int, part_a int, part_b int, step int"))
 
 
+CANDIDATE_SCHEMA = "image_id long, limb int, step int, peak_a int, peak_b int, score double, total double"
+
+
+def _limb_pairs(part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Limb, row of its peak A and row of its peak B of all pairs of an image's peaks, given by their parts."""
+    rows = [np.flatnonzero(part == p) for p in range(18)]
+    found = [(np.full(len(rows[a]) * len(rows[b]), limb), np.repeat(rows[a], len(rows[b])), np.tile(rows[b], len(rows[a])))
+             for limb, (a, b) in enumerate(LIMBS)]
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _limb_scores(peaks: pd.DataFrame, field: pd.DataFrame, eps: float) -> pd.DataFrame:
+    """The kept candidates of one image, from its peaks and the cells of its limb fields."""
+    image, y, x, score = (peaks[c].to_numpy() for c in ("image_id", "y", "x", "score"))
+    limb, a, b = _limb_pairs(peaks["part"].to_numpy())
+    norm = np.hypot(y[b] - y[a], x[b] - x[a]) + eps
+    limb, a, b, norm = (c[norm > 0] for c in (limb, a, b, norm))
+    if not len(limb):
+        return pd.DataFrame({c.split()[0]: [] for c in CANDIDATE_SCHEMA.split(", ")})
+    # Sample points lie between peaks, so the field is only needed in the box around them.
+    top, left = y.min(), x.min()
+    height, width = int(y.max() - top) + 1, int(x.max() - left) + 1
+    near = field[field["y"].between(top, y.max()) & field["x"].between(left, x.max())]
+    planes = dense_planes(near.assign(y=near["y"] - top, x=near["x"] - left), 2 * len(LIMBS), height, width)
+    mean, hits = np.empty(len(limb)), np.empty(len(limb), int)
+    for start in range(0, len(limb), PAIRS_AT_ONCE):
+        some = slice(start, start + PAIRS_AT_ONCE)
+        of, from_y, from_x = limb[some, None], y[a[some], None] - top, x[a[some], None] - left
+        dy, dx = y[b[some], None] - top - from_y, x[b[some], None] - left - from_x
+        along = np.arange(SAMPLES) / (SAMPLES - 1)
+        at_y, at_x = from_y + along * dy, from_x + along * dx
+        y0, x0 = np.floor(at_y).astype(int), np.floor(at_x).astype(int)
+        dot = np.zeros(at_y.shape)
+        # The field is read at the fractional sample point, interpolated bilinearly from the
+        # four surrounding cells, as on a map resized to full resolution.
+        for cell_y, weight_y in ((y0, 1 - (at_y - y0)), (np.minimum(y0 + 1, height - 1), at_y - y0)):
+            for cell_x, weight_x in ((x0, 1 - (at_x - x0)), (np.minimum(x0 + 1, width - 1), at_x - x0)):
+                dot += weight_y * weight_x * (planes[2 * of, cell_y, cell_x] * dx + planes[2 * of + 1, cell_y, cell_x] * dy)
+        dot /= norm[some, None]
+        mean[some], hits[some] = dot.mean(axis=1), (dot > MIN_DOT).sum(axis=1)
+    found = mean + np.minimum(0.5 * peaks["grid_h"].iloc[0] / norm - 1, 0.0)
+    peak, step = peaks["peak_id"].to_numpy(), np.argsort(ASSEMBLY_ORDER)
+    every = pd.DataFrame({"image_id": image[a], "limb": limb, "step": step[limb], "peak_a": peak[a], "peak_b": peak[b],
+                          "score": found, "total": found + score[a] + score[b]})
+    return every[(hits >= MIN_HITS) & (found > 0)]
+
+
 def score_limbs(peaks: DataFrame, maps: DataFrame, images: DataFrame, eps: float = 0.0) -> DataFrame:
     """Every pair of peaks (part A, part B) of a limb in an image, scored by the mean dot
-    product of the limb field with the unit direction at 10 evenly spaced rounded points
+    product of the limb field with the unit direction at 10 evenly spaced points
     (ends included), plus min(0.5 * grid height / length - 1, 0). Kept when at least 9 points
-    exceed 0.05 and the score is positive; coincident peaks are skipped unless ``eps`` > 0."""
-    spark = peaks.sparkSession
-    limbs = _limb_table(spark)
-    a = peaks.select("image_id", F.col("part").alias("part_a"), F.col("peak_id").alias("peak_a"),
-                     F.col("y").alias("ya"), F.col("x").alias("xa"), F.col("score").alias("score_a"))
-    b = peaks.select("image_id", F.col("part").alias("part_b"), F.col("peak_id").alias("peak_b"),
-                     F.col("y").alias("yb"), F.col("x").alias("xb"), F.col("score").alias("score_b"))
-    pairs = a.join(limbs, "part_a").join(b, ["image_id", "part_b"])
-    dx, dy = (F.col("xb") - F.col("xa")).cast("double"), (F.col("yb") - F.col("ya")).cast("double")
-    norm = F.sqrt(dx * dx + dy * dy) + F.lit(eps)
-    pairs = pairs.withColumn("_norm", norm).filter(F.col("_norm") > 0).withColumn(
-        "_ux", dx / F.col("_norm")).withColumn("_uy", dy / F.col("_norm"))
-    pts = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1))).alias("_k"))
-    frac = F.col("_k") / float(SAMPLES - 1)
-    # The field is read at the fractional sample point, interpolated bilinearly from the
-    # four surrounding cells, as on a map resized to full resolution.
-    fy, fx0 = F.col("ya") + frac * dy, F.col("xa") + frac * dx
-    pts = pts.withColumn("_fy", fy).withColumn("_fx", fx0)
-    corners = F.array(*[F.struct(F.lit(oy).alias("oy"), F.lit(ox).alias("ox")) for oy in (0, 1) for ox in (0, 1)])
-    pts = pts.select("*", F.explode(corners).alias("_c"))
-    y0, x0 = F.floor(F.col("_fy")), F.floor(F.col("_fx"))
-    wy = F.when(F.col("_c.oy") == 1, F.col("_fy") - y0).otherwise(1 - (F.col("_fy") - y0))
-    wx = F.when(F.col("_c.ox") == 1, F.col("_fx") - x0).otherwise(1 - (F.col("_fx") - x0))
-    pts = pts.withColumn("y", (y0 + F.col("_c.oy")).cast("int")).withColumn(
-        "x", (x0 + F.col("_c.ox")).cast("int")).withColumn("_w", wy * wx).filter(F.col("_w") > 0)
-    field = maps.filter(F.col("channel") < 38).groupBy("image_id", "channel", "y", "x").agg(
-        F.max("value").cast("double").alias("v"))
-    fx = field.select("image_id", (F.col("channel") / 2).cast("int").alias("limb"), "y", "x",
-                      F.when(F.col("channel") % 2 == 0, F.col("v")).alias("fx"),
-                      F.when(F.col("channel") % 2 == 1, F.col("v")).alias("fy"))
-    fx = fx.groupBy("image_id", "limb", "y", "x").agg(F.max("fx").alias("fx"), F.max("fy").alias("fy"))
-    j = pts.join(fx, ["image_id", "limb", "y", "x"], "left")
-    part = F.col("_w") * (F.coalesce(F.col("fx"), F.lit(0.0)) * F.col("_ux") + F.coalesce(F.col("fy"), F.lit(0.0)) * F.col("_uy"))
-    j = j.groupBy("image_id", "limb", "step", "peak_a", "peak_b", "score_a", "score_b", "_norm", "_k").agg(
-        F.sum(part).alias("_dot"))
-    dot = F.col("_dot")
-    g = j.groupBy("image_id", "limb", "step", "peak_a", "peak_b", "score_a", "score_b", "_norm").agg(
-        F.avg(dot).alias("_mid"), F.sum((dot > MIN_DOT).cast("int")).alias("_hits"))
-    g = g.join(grid_size(images), "image_id")
-    score = F.col("_mid") + F.least(0.5 * F.col("grid_h") / F.col("_norm") - 1, F.lit(0.0))
-    return g.select("image_id", "limb", "step", "peak_a", "peak_b", score.alias("score"),
-                    (score + F.col("score_a") + F.col("score_b")).alias("total"), "_hits").filter(
-        (F.col("_hits") >= MIN_HITS) & (F.col("score") > 0)).drop("_hits")
+    exceed 0.05 and the score is positive; coincident peaks are skipped unless ``eps`` > 0.
+
+    An image's peaks meet its field cells in one group, so that neither pairs nor sample points are shuffled.
+    """
+    placed = peaks.select("image_id", "part", "peak_id", "y", "x", "score").join(grid_size(images), "image_id")
+    field = maps.filter(F.col("channel").between(0, 2 * len(LIMBS) - 1)).select("image_id", "channel", "y", "x", "value")
+    return placed.groupBy("image_id").cogroup(field.groupBy("image_id")).applyInPandas(
+        lambda found, cells: _limb_scores(found, cells, eps), CANDIDATE_SCHEMA)
 
 
 def match_limbs(candidates: DataFrame, peaks: DataFrame) -> DataFrame:
