@@ -9,6 +9,7 @@ from wayline.functions.ordered import ACTIONS, CountBefore, Lag, LastNonNull, pr
 from wayline.operators.actions import steps_since_type
 from wayline.operators.episodes import episodes
 from wayline.operators.sequences import gap_stats_since_type
+from wayline.plans.blocks import scanned_scope
 
 from .compare import rows
 
@@ -101,3 +102,15 @@ def test_events_since_a_type_match_a_python_scan(spark):
                 times = [e["actionTime"] for e in events[places[-1] + 1:]]
                 between = [b - a for a, b in zip(times, times[1:])]
                 assert gaps[user, kind] == ((min(between), max(between)) if between else (None, None))
+
+
+def test_a_log_is_shuffled_once_for_its_order_and_its_episodes(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Made-up log of many small users, none of whom is hot.
+        log = spark.range(6000).selectExpr("id % 3000 userid", "cast(5 + id % 2 as int) actionType", "id actionTime", "id seq")
+        plan = scanned_scope(log, "test", store=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
