@@ -12,14 +12,19 @@ this module:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordered import (ACTIONS, EventSpec, hot_keys, join_per_key, newest_first_rank, newest_struct,
                                  with_previous)
-from ..functions.stats import array_six_stats, count_when, six_stats
+from ..functions.stats import SIX, array_six_stats, count_when, six_stats
 from ._long import to_long
 from .actions import with_anchor
+from .newest import row_statistics
 
 
 def with_gaps(ev: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:
@@ -103,18 +108,25 @@ def type_last_n_lags(ev: DataFrame, n: int = 5, spec: EventSpec = ACTIONS) -> Da
 
 def type_last_n_lag_stats(ev: DataFrame, n: int = 5, spec: EventSpec = ACTIONS) -> DataFrame:
     """Long form (user, type, p, s): six statistics of the first ``s`` lag-p differences of
-    the type's ``n`` newest times, for s = 2..n-p."""
-    top = newest_first_rank(ev, n, spec, by_kind=True)
-    arr = top.groupBy(spec.key, spec.kind).agg(
-        F.array_sort(F.collect_list(F.struct("rank", spec.time))).alias("_e"))
-    arr = arr.select(spec.key, spec.kind, F.transform("_e", lambda e: e[spec.time]).alias("v"))
-    combos = [(p, s) for p in range(1, n - 1) for s in range(2, n - p + 1)]
+    the type's ``n`` newest times, for s = 2..n-p.
 
-    def build(i):
-        p, s = combos[i]
-        d = F.transform(F.slice("v", 1, s), lambda x, j: x - F.get(F.col("v"), j + p))
-        return [F.lit(p).cast("int").alias("p"), F.lit(s).cast("int").alias("s")] + array_six_stats(d, "")
-    return to_long(arr, [spec.key, spec.kind], "_i", range(len(combos)), build).drop("_i")
+    They are computed in Arrow batches: Spark interprets functions over arrays value by value."""
+    top = newest_first_rank(ev, n, spec, by_kind=True)
+    newest = top.groupBy(spec.key, spec.kind).agg(
+        *[F.max(F.when(F.col("rank") == r, F.col(spec.time))).cast("double").alias(f"time_{r}") for r in range(1, n + 1)])
+    windows = [(p, s) for p in range(1, n - 1) for s in range(2, n - p + 1)]
+
+    def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            times = np.column_stack([rows[f"time_{r}"].to_numpy(zero_copy_only=False) for r in range(1, n + 1)])
+            for p, s in windows:
+                stats = row_statistics(times[:, :s] - times[:, p:p + s])
+                yield pa.RecordBatch.from_pydict({
+                    spec.key: rows[spec.key], spec.kind: rows[spec.kind], "p": pa.array(np.full(len(times), p, np.int32)),
+                    "s": pa.array(np.full(len(times), s, np.int32)), **{k: pa.array(v, from_pandas=True) for k, v in stats.items()}})
+
+    keys = ", ".join(f"`{c}` {newest.schema[c].dataType.simpleString()}" for c in (spec.key, spec.kind))
+    return newest.mapInArrow(statistics, f"{keys}, p int, s int, " + ", ".join(f"`{stat}` double" for stat in SIX))
 
 
 def action_gap_profile(ev: DataFrame, spec: EventSpec = ACTIONS) -> DataFrame:
