@@ -78,3 +78,11 @@ def test_matrices_hold_their_own_columns(spark, sf0001):
     for matrix in (extended, M.crossed_columns(t)):
         found = matrix.select("userid", name).toPandas().set_index("userid")[name]
         assert found.notna().any() and found.dropna().to_dict() == by_hand.reindex(found.index).dropna().to_dict()
+
+
+def test_a_table_is_scanned_without_a_copy(spark, monkeypatch):
+    log = spark.range(60).selectExpr("id % 7 userid", "cast(1 + id % 9 as int) actionType", "id actionTime", "id seq")  # made up
+    saved = []
+    monkeypatch.setattr(B, "save_block", lambda df, path: saved.append(df.columns) or df)
+    B.behaviour_block(log, derived=False)
+    assert saved == [["userid", "actionType", "actionTime", "latest_marker", "episode", "time_gap", "type_gap"]]

@@ -112,8 +112,6 @@ def prefix_scan(df: DataFrame, steps, spec: EventSpec = ACTIONS, chunk: int = DE
     cols = df.columns
     hot = hot_keys(df, key, share) if hot is None else hot
     base = with_chunks(df, spec, chunk, share, hot)
-    for i, s in enumerate(steps):
-        base = base.withColumn(f"_v{i}", s.expr)
     order = [F.col(time), F.col(tie)]
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -121,7 +119,7 @@ def prefix_scan(df: DataFrame, steps, spec: EventSpec = ACTIONS, chunk: int = DE
     inner = [F.row_number().over(w).alias("_pos")]
     tail = []
     for i, s in enumerate(steps):
-        v = F.col(f"_v{i}")
+        v = s.expr  # not a column of its own, which would be shuffled beside those it is made of
         if isinstance(s, Lag):
             inner.append(F.lag(v).over(w).alias(f"_in{i}"))
             tail.append(F.max_by(v, F.struct(*order)).alias(f"_t{i}"))

@@ -76,29 +76,31 @@ def _saved(df: DataFrame, name: str, store: bool) -> DataFrame:
     return save_block(df, scratch_path(df.sparkSession, name)) if store else df
 
 
-def scanned_scope(ev: DataFrame, name: str, store: bool = True, episodes: bool = True) -> DataFrame:
+def scanned_scope(ev: DataFrame, name: str, store: bool = True, episodes: bool = True, derived: bool = True, places: bool = True) -> DataFrame:
     """The scope's events with all that depends on their order, from a single ordered scan.
 
     Adds ``time_gap`` and ``type_gap`` to the user's previous event, ``position`` (the events before it) and
     ``latest_marker``, the latest form or submit before it; with ``episodes`` also the
     number of its booking ``episode``. Every sub-block is an aggregate over these rows. With ``store`` they
-    are written once as a table in the checkpoint folder, which also cuts the lineage of a derived scope.
+    are written once as a table in the checkpoint folder. A ``derived`` scope is stored before its scan too, so that it is
+    worked out once; a table that is read as it is needs no copy. Without ``places``, ``position`` and the tie-breaker are left out.
     """
     s = ACTIONS
-    ev = _saved(ev.select(s.key, s.kind, s.time, s.tie), f"scope-{name}", store)
+    ev = _saved(ev.select(s.key, s.kind, s.time, s.tie), f"scope-{name}", store and derived)
     kind, time = F.col(s.kind), F.col(s.time)
     hot = hot_keys(ev, s.key)
     scan = prefix_scan(with_chunks(ev, s, DEFAULT_CHUNK, hot=hot), [Lag("_time", time), Lag("_kind", kind), CountBefore("position", F.lit(1)),
                             LastNonNull("latest_marker", F.when(kind.isin(E.OPEN, E.CLOSE), kind))], hot=hot)
     if episodes:
         scan = E.with_episodes(scan, hot=hot)
-    return _saved(scan.select(*ev.columns, "position", "latest_marker", *["episode"] * episodes, (time - F.col("_time")).alias("time_gap"),
+    kept = [s.key, s.kind, s.time, *[s.tie, "position"] * places, *["latest_marker", "episode"] * episodes]
+    return _saved(scan.select(*kept, (time - F.col("_time")).alias("time_gap"),
                               (kind - F.col("_kind")).alias("type_gap")), f"scanned-{name}", store)
 
 
 def scope_profile(scan: DataFrame) -> DataFrame:
     """One row per user of a scanned scope, from one aggregate: gap and type statistics, and for each type t its number
-    ``_n_t``, first and last time ``_first_t`` and ``_last_t``, and the steps since it. ``_n`` and ``_end`` are the user's number
+    ``_n_t``, first and last time ``_first_t`` and ``_last_t``, and, if the scan has places, the steps since it. ``_n`` and ``_end`` are the user's number
     of events and final time, ``_all_t`` everyone's number of type t."""
     s = ACTIONS
     kind, time, n = F.col(s.kind), F.col(s.time), F.count(F.lit(1))
@@ -107,7 +109,7 @@ def scope_profile(scan: DataFrame) -> DataFrame:
         n.alias("_n"), F.max(time).alias("_end"), *[count_when(kind == t).alias(f"_n_{t}") for t in T],
         *[F.min(F.when(kind == t, time)).alias(f"_first_{t}") for t in T],
         *[F.max(F.when(kind == t, time)).alias(f"_last_{t}") for t in T],
-        *[(n - 1 - F.max(F.when(kind == t, F.col("position")))).cast("int").alias(f"_steps_{t}") for t in T])
+        *[(n - 1 - F.max(F.when(kind == t, F.col("position")))).cast("int").alias(f"_steps_{t}") for t in T if "position" in scan.columns])
     return A.with_anchor(profile, scan.agg(*[count_when(kind == t).alias(f"_all_{t}") for t in T]))
 
 
@@ -150,24 +152,24 @@ def episode_totals(episodes: DataFrame) -> DataFrame:
 
 
 def behaviour_block(ev: DataFrame, prefix: str = "", store: bool = True, episodes: bool = True, first_times: bool = True,
-                    first_to_end: bool = False) -> DataFrame:
+                    first_to_end: bool = False, derived: bool = True) -> DataFrame:
     """The common behaviour block (86 columns) over any event scope: gap statistics, type
     statistics, type shares of the user and population, type spans, first times and their
     cross-type differences, and the episode-duration summary.
 
     ``episodes`` and ``first_times`` leave those parts out; ``first_to_end`` adds the time from each type's first event to the
-    user's final one."""
-    scan = scanned_scope(ev, f"behaviour-{prefix or 'all'}", store, episodes)
+    user's final one. ``derived`` is False for a stored table."""
+    scan = scanned_scope(ev, f"behaviour-{prefix or 'all'}", store, episodes, derived, places=False)
     to_end = [(F.col("_end") - F.col(f"_first_{t}")).alias(f"type_{t}_first_to_end") for t in T] if first_to_end else []
     block = scope_profile(scan).select("userid", *common_columns(first_times), *to_end)
     return prefixed(join_blocks(block, [episode_totals(episode_table(scan))] if episodes else []), prefix)
 
 
-def sequence_block(ev: DataFrame, store: bool = True, episodes: bool = True) -> DataFrame:
+def sequence_block(ev: DataFrame, store: bool = True, episodes: bool = True, derived: bool = True) -> DataFrame:
     """The sequence block (912 columns): the behaviour block plus the newest-six view, prefix statistics,
     window shares, per-type lags and their statistics, last times, steps since each type,
-    times to the end and the per-episode durations and gap statistics. ``episodes`` leaves out all that concerns episodes."""
-    scan = scanned_scope(ev, "sequence", store, episodes)
+    times to the end and the per-episode durations and gap statistics. ``episodes`` leaves out all that concerns episodes; ``derived`` is False for a stored table."""
+    scan = scanned_scope(ev, "sequence", store, episodes, derived)
     block = scope_profile(scan).select(
         "userid", *common_columns(), *time_columns("last", 6), *[F.col(f"_steps_{t}").alias(f"type_{t}_steps") for t in T],
         *[(F.col("_end") - F.col(f"_last_{t}")).alias(f"type_{t}_last_to_end") for t in T])

@@ -50,7 +50,7 @@ def full_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
         "destinations": B.destination_histogram_wide(od),
         "profile": B.profile_block(clean_profiles(t["user_profiles"])),
         "ratings": B.rating_block(t["order_reviews"]),
-        "sequence": B.sequence_block(ev),
+        "sequence": B.sequence_block(ev, derived=False),
         "predict_order": B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_"),
         "less_day": B.behaviour_block(Sc.last_session(ev), "less_day_", first_to_end=True),
     }
@@ -63,7 +63,7 @@ def crossed_columns(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     ev, od = t["app_actions"], t["trip_orders"]
     parts = {
         "premium": O.order_mix(od).select("userid", F.col("premium").alias("premium_orders")),
-        "sequence": B.sequence_block(ev, episodes=False),
+        "sequence": B.sequence_block(ev, episodes=False, derived=False),
         "predict_order": B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_", episodes=False),
         "less_day": B.behaviour_block(Sc.last_session(ev), "less_day_", episodes=False),
     }
@@ -116,7 +116,9 @@ def anchored_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     last order (``predict_order_``)."""
     ev, od = t["app_actions"], t["trip_orders"]
     anchored = Sc.events_since_premium(ev, od)
-    seq = B.prefixed(B.sequence_block(anchored), "anchored_")
+    if store:  # three scans read it
+        anchored = B.save_block(anchored, scratch_path(anchored.sparkSession, "since-premium"))
+    seq = B.prefixed(B.sequence_block(anchored, derived=not store), "anchored_")
     parts = {"history": B.history_block(od), "profile": B.profile_block(clean_profiles(t["user_profiles"])),
              "ratings": B.rating_block(t["order_reviews"]), "anchored_sequence": seq,
              "anchored_less_day": B.behaviour_block(Sc.last_session(anchored), "anchored_less_day_"),
@@ -134,7 +136,7 @@ def extended_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
                    [(k, d) for k in T for d in long_days], ["actions"], lambda lab, v: f"type_{lab[0]}_last_{lab[1]}_days")
     parts = {"history": B.history_block(od), "profile": B.profile_block(clean_profiles(t["user_profiles"])),
              "ratings": B.rating_block(cm), "comment_value": C.comment_value(cm), "funnel": A.funnel_ratios(ev),
-             "lookback": look, "sequence": B.sequence_block(ev, episodes=False),
+             "lookback": look, "sequence": B.sequence_block(ev, episodes=False, derived=False),
              "predict_order": B.behaviour_block(Sc.events_after_last_order(ev, od), "predict_order_", episodes=False, first_times=False),
              "less_day": B.behaviour_block(Sc.last_session(ev), "less_day_", episodes=False, first_times=False, first_to_end=True)}
     return with_crosses(B.join_blocks(spine_of(t), _store(parts, store)), extended_cross_spec())
