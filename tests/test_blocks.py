@@ -86,3 +86,9 @@ def test_a_table_is_scanned_without_a_copy(spark, monkeypatch):
     monkeypatch.setattr(B, "save_block", lambda df, path: saved.append(df.columns) or df)
     B.behaviour_block(log, derived=False)
     assert saved == [["userid", "actionType", "actionTime", "latest_marker", "episode", "time_gap", "type_gap"]]
+
+
+def test_blocks_are_joined_without_the_driver(spark):
+    users = spark.range(50).withColumnRenamed("id", "userid")
+    plan = B.join_blocks(users, [users.withColumn("n", F.lit(1))])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

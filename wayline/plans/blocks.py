@@ -49,7 +49,11 @@ def prefixed(df: DataFrame, prefix: str, key: str = "userid") -> DataFrame:
 
 
 def join_blocks(base: DataFrame, blocks: list[DataFrame], key: str = "userid", how: str = "left") -> DataFrame:
-    """Left-join blocks onto a spine by key, refusing duplicate column names."""
+    """Left-join blocks onto a spine by key, refusing duplicate column names.
+
+    A block has a row per user. Stored, it is so well compressed that Spark would take it for a small table and
+    collect it on the driver to broadcast it, so the joins are merge joins.
+    """
     seen = set(base.columns)
     out = base
     for b in blocks:
@@ -57,7 +61,7 @@ def join_blocks(base: DataFrame, blocks: list[DataFrame], key: str = "userid", h
         if dup:
             raise ValueError(f"duplicate feature columns: {sorted(dup)[:5]}")
         seen |= set(b.columns)
-        out = out.join(b, key, how)
+        out = out.join(b.hint("merge"), key, how)
     return out
 
 

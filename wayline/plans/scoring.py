@@ -14,6 +14,7 @@ from ..models import boosting as Bo
 from ..models.metrics import auc_table, precision_recall_f1, roc_auc
 from ..session import scratch_path
 from ..sources.tables import BEHAVIOUR_TABLES, read_tables
+from .blocks import save_block
 from .matrices import scoring_matrix
 
 
@@ -26,12 +27,17 @@ class ScoringRun:
 
 
 def prepared_matrix(spark: SparkSession, base: str, fmt: str = "parquet") -> tuple[DataFrame, list[str]]:
-    """The scoring matrix with sentinel-filled features and missing flags, persisted."""
+    """The scoring matrix with sentinel-filled features, persisted.
+
+    It is stored first. Training runs hundreds of small jobs over it, and each task reports to the driver: read back, the matrix has as
+    many parts as there are cores to read them, not one per shuffle partition.
+    """
     t = read_tables(spark, base, BEHAVIOUR_TABLES, fmt)
     m = scoring_matrix(t, store=True)
     feats = Bo.feature_columns(m)
     ready, names = Bo.prepare(m, feats)
-    return ready.persist(StorageLevel.MEMORY_AND_DISK), names
+    stored = save_block(ready, scratch_path(spark, "scoring-matrix"))
+    return stored.persist(StorageLevel.MEMORY_AND_DISK), names
 
 
 def labelled_train(data: DataFrame) -> DataFrame:
