@@ -3,9 +3,11 @@
 import json
 import math
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,15 @@ def test_face_input_by_hand(spark):
     assert flat == flat[:3] * (224 * 224) and flat[0] == np.float32(7 - 103.939)
 
 
+def test_images_leave_their_batch_one_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"height": [40] * 300, "width": [50] * 300, "pixels": pa.array([np.arange(2000)] * 300, pa.list_(pa.int32()))})
+    tracemalloc.start()
+    sizes = {image.shape for image in faces.grey_images(batch)}
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == {(40, 50)} and most < 10 * 2000 * 8
+
+
 def test_classifier_learns_planted_faces(spark):
     rng = np.random.default_rng(4)
     drawn = [(f"{i}.png", i % 6, 12, 12, (40 + 150 * (np.arange(144) // 24 == i % 6) + rng.integers(0, 30, 144)).tolist()) for i in range(240)]
