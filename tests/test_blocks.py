@@ -92,3 +92,9 @@ def test_blocks_are_joined_without_the_driver(spark):
     users = spark.range(50).withColumnRenamed("id", "userid")
     plan = B.join_blocks(users, [users.withColumn("n", F.lit(1))])._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_newest_features_are_made_after_the_joins(spark, sf0001):
+    t = {name: read_table(spark, sf0001, name) for name in ("user_spine", "user_profiles", "app_actions", "trip_orders", "order_reviews")}
+    plan = M.crossed_columns(t)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("SortMergeJoin") and plan.count("MapIn") == 1
