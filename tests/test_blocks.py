@@ -98,3 +98,9 @@ def test_newest_features_are_made_after_the_joins(spark, sf0001):
     t = {name: read_table(spark, sf0001, name) for name in ("user_spine", "user_profiles", "app_actions", "trip_orders", "order_reviews")}
     plan = M.crossed_columns(t)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("MapInArrow") < plan.index("SortMergeJoin") and plan.count("MapIn") == 1
+
+
+def test_basic_matrix_aggregates_no_block_in_its_last_tasks(spark, sf0001):
+    t = {name: read_table(spark, sf0001, name) for name in ("user_spine", "user_profiles", "app_actions", "trip_orders", "order_reviews")}
+    plan = M.basic_matrix(t)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Aggregate" not in plan and "Window" not in plan

@@ -73,9 +73,11 @@ def crossed_columns(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     return feature_cross(with_newest_features(B.join_blocks(spine_of(t), _store(parts, store)), parts["newest"], wanted=operands))
 
 
-def basic_matrix(t: dict[str, DataFrame], store: bool = False) -> DataFrame:
+def basic_matrix(t: dict[str, DataFrame], store: bool = True) -> DataFrame:
     """Encoded profile, type counts, order flags, mean rating, look-back counts of actions and orders,
-    recency, steps since each type, latest values and order intervals."""
+    recency, steps since each type, latest values and order intervals.
+
+    Without ``store`` the last tasks aggregate and sort for all blocks at once, and need memory for all of them."""
     ev, od = t["app_actions"], t["trip_orders"]
     days = A.LOOKBACK_DAYS
     look = B.widen(A.lookback_counts(ev), ["actionType", "days"], [(k, d) for k in T for d in days], ["actions"],
